@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlake.operators import analytics as A
-from flightlake.operators import aircraft, gold
-from flightlake.plans.flights import FlightInputs, gold_fact, merged_silver
+from flightlake.operators import aircraft, bronze, drift, gold, health, replay, silver
+from flightlake.plans.flights import (FlightInputs, accepted_deliveries, gold_fact, merged_silver,
+                                      raw_events, typed_valid)
+from flightlake.session import ensure_utc
+from flightlake.sources.tables import read_table
 
 
 def _fact(spark: SparkSession, root: str) -> DataFrame:
@@ -51,3 +54,108 @@ def run_dim_airport(spark, root): return gold.dim_airport(merged_silver(FlightIn
 def run_tail_daily_utilization(spark, root): return aircraft.tail_daily_utilization(_fact(spark, root))
 def run_late_aircraft_chains(spark, root): return aircraft.late_aircraft_chains(_fact(spark, root))
 def run_rotation_breaks(spark, root): return aircraft.rotation_breaks(_fact(spark, root))
+
+
+# Bronze checks -------------------------------------------------------------
+
+def _inputs(spark, root) -> FlightInputs:
+    return FlightInputs.load(spark, root)
+
+
+def run_validate_bronze(spark, root):
+    """Validation verdict per delivery (lineage, is_valid, reason, time)."""
+    inp = _inputs(spark, root)
+    v = bronze.validate(raw_events(inp), inp.contract)
+    return v.select("eh_partition_id", "eh_offset", "is_valid", "quarantine_reason", "quarantine_ts")
+
+
+def run_expectation_metrics(spark, root):
+    inp = _inputs(spark, root)
+    return bronze.expectation_metrics(raw_events(inp), inp.contract)
+
+
+def _quarantined(inp: FlightInputs) -> DataFrame:
+    return bronze.quarantine(raw_events(inp), inp.contract)
+
+
+def run_quarantine_triage(spark, root):
+    return bronze.quarantine_triage(_quarantined(_inputs(spark, root)))
+
+
+def run_quarantine_reason_codes(spark, root):
+    inp = _inputs(spark, root)
+    return bronze.quarantine_reason_codes(_quarantined(inp), inp.contract)
+
+
+def run_silver_rejects(spark, root):
+    inp = _inputs(spark, root)
+    return silver.rejects(typed_valid(inp), inp.contract).select(
+        "eh_partition_id", "eh_offset", "missing_fields")
+
+
+def run_day_of_month_check(spark, root):
+    return replay.day_of_month_check(merged_silver(_inputs(spark, root)))
+
+
+def run_replay_audit(spark, root):
+    inp = _inputs(spark, root)
+    return replay.replay_audit(accepted_deliveries(inp), inp.contract)
+
+
+def run_correction_history(spark, root):
+    inp = _inputs(spark, root)
+    return replay.correction_history(accepted_deliveries(inp), inp.silver, inp.contract)
+
+
+def run_late_delivery_profile(spark, root):
+    return replay.late_delivery_profile(accepted_deliveries(_inputs(spark, root)))
+
+
+# Drift ----------------------------------------------------------------------
+
+def run_observed_schema(spark, root):
+    return drift.observed_schema(_inputs(spark, root).log)
+
+
+def run_detect_drift(spark, root):
+    inp = _inputs(spark, root)
+    return drift.detect_drift(inp.log, inp.contract)
+
+
+def run_drift_gate(spark, root):
+    inp = _inputs(spark, root)
+    return drift.drift_gate(drift.detect_drift(inp.log, inp.contract), inp.contract, 0.0)
+
+
+def run_cast_failure_counts(spark, root):
+    inp = _inputs(spark, root)
+    return drift.cast_failure_counts(raw_events(inp), inp.contract)
+
+
+# Health ---------------------------------------------------------------------
+
+def run_layer_counts(spark, root):
+    inp = _inputs(spark, root)
+    raw = raw_events(inp)
+    merged = merged_silver(inp, raw)
+    return health.layer_counts(raw, bronze.required_present(inp.contract), merged, inp.silver,
+                               gold.fact_flights(merged, inp.contract))
+
+
+def run_bronze_freshness(spark, root):
+    return health.bronze_freshness(_inputs(spark, root).log)
+
+
+def run_quarantine_growth(spark, root):
+    inp = _inputs(spark, root)
+    return health.quarantine_growth(bronze.validate(raw_events(inp), inp.contract))
+
+
+def _runs(spark, root):
+    ensure_utc(spark)
+    return read_table(spark, root, "workflow_runs")
+
+
+def run_layer_order(spark, root): return health.layer_order(_runs(spark, root))
+def run_workflow_run_health(spark, root): return health.workflow_run_health(_runs(spark, root))
+def run_long_running_tasks(spark, root): return health.long_running_tasks(_runs(spark, root))

@@ -12,6 +12,8 @@ import re
 from importlib import resources
 
 BASE_CHAINS = {"fact_flights": "gold_fact_flights"}
+# Names defined by the Bronze-to-Gold chain that a statement may read.
+CHAIN_NAMES = r"\b(fact_flights|silver_merged|events_raw|bronze_valid|typed_valid|accepted)\b"
 
 
 def sql_text(name: str) -> str:
@@ -30,7 +32,7 @@ def _strip_comments(sql: str) -> str:
 def reference_sql(name: str) -> str:
     """The full statement for ``name``, with the Bronze-to-Gold chain when it reads the fact."""
     body = _strip_comments(sql_text(name))
-    if not re.search(r"\bfact_flights\b", body) and not re.search(r"\bsilver_merged\b|\bevents_raw\b|\baccepted\b|\btyped_valid\b", body):
+    if not re.search(CHAIN_NAMES, body):
         return body
     chain = _strip_comments(sql_text("gold_fact_flights")).rstrip().rstrip(",")
     if re.match(r"(?is)^with\b", body):

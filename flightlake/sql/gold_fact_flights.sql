@@ -47,6 +47,7 @@ events_raw AS (
         json_extract_string(obj, '$."LATE_AIRCRAFT_DELAY"') AS "LATE_AIRCRAFT_DELAY",
         json_extract_string(obj, '$."_row_num"') AS "_row_num",
         event_body AS raw_payload,
+        obj AS raw_object,
         NOT is_object AS is_corrupt,
         enqueued_time AS eh_enqueued_time,
         event_offset AS eh_offset,
