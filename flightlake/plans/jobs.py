@@ -14,8 +14,14 @@ from flightlake.operators import analytics as A
 from flightlake.operators import aircraft, bronze, drift, gold, health, replay, silver
 from flightlake.plans.flights import (FlightInputs, accepted_deliveries, gold_fact, merged_silver,
                                       raw_events, typed_valid)
-from flightlake.session import ensure_utc
+from pyspark.sql import functions as F
+
+from flightlake.plans import refresh
+from flightlake.plans.refresh import LayerPaths
+from flightlake.session import ensure_utc, run_folder
+from flightlake.sources import silver_table
 from flightlake.sources.tables import read_table
+from flightlake.streaming import event_log, layers
 
 
 def _fact(spark: SparkSession, root: str) -> DataFrame:
@@ -159,3 +165,68 @@ def _runs(spark, root):
 def run_layer_order(spark, root): return health.layer_order(_runs(spark, root))
 def run_workflow_run_health(spark, root): return health.workflow_run_health(_runs(spark, root))
 def run_long_running_tasks(spark, root): return health.long_running_tasks(_runs(spark, root))
+
+
+# Table-writing jobs -----------------------------------------------------------
+
+LOG_FILE = "flight_events.parquet"
+
+
+def _lake(spark, job: str) -> LayerPaths:
+    return LayerPaths(run_folder(spark, job))
+
+
+def run_ingest_bronze(spark, root):
+    """Stream the log into a fresh ``events_raw`` and return the table."""
+    inp = _inputs(spark, root)
+    return refresh.ingest_bronze(spark, root, _lake(spark, "ingest_bronze"), LOG_FILE, inp.contract)
+
+
+def _seeded(spark, root, job: str):
+    inp = _inputs(spark, root)
+    paths = _lake(spark, job)
+    refresh.seed_silver(spark, inp.silver, paths, inp.contract)
+    return inp, paths
+
+
+def run_merge_silver(spark, root):
+    """Upsert every accepted delivery into a Silver table seeded from ``silver_flights``."""
+    inp, paths = _seeded(spark, root, "merge_silver")
+    typed = typed_valid(inp)
+    silver.rejects(typed, inp.contract).write.mode("overwrite").parquet(paths.table("silver_rejects"))
+    silver_table.upsert(spark, paths.table("silver"), silver.accepted(typed, inp.contract), inp.contract)
+    return silver_table.read_silver(spark, paths.table("silver"), inp.contract)
+
+
+def run_backfill_silver(spark, root, start="2024-02-01 00:00:00", end="2024-03-01 00:00:00"):
+    """Replay deliveries enqueued in [start, end) into Silver through validation, typing and merge."""
+    inp, paths = _seeded(spark, root, "backfill_silver")
+    window = inp.log.where((F.col("enqueued_time") >= F.lit(start).cast("timestamp"))
+                           & (F.col("enqueued_time") < F.lit(end).cast("timestamp")))
+    replay_inp = FlightInputs(window, inp.silver, inp.contract)
+    silver_table.upsert(spark, paths.table("silver"), accepted_deliveries(replay_inp), inp.contract)
+    return silver_table.read_silver(spark, paths.table("silver"), inp.contract)
+
+
+def run_stream_silver_merge(spark, root):
+    """Log -> validation -> per-micro-batch Silver upsert, as one streaming chain."""
+    inp, paths = _seeded(spark, root, "stream_silver_merge")
+    log = event_log.read_log_files(spark, root, LOG_FILE)
+    valid = bronze.valid_rows(bronze.parse_events(log, inp.contract), inp.contract)
+    q = layers.start_silver_merge(spark, valid, paths.table("silver"), paths.table("silver_rejects"),
+                                  paths.checkpoint("silver"), inp.contract)
+    q.awaitTermination()
+    return silver_table.read_silver(spark, paths.table("silver"), inp.contract)
+
+
+def run_refresh_gold(spark, root):
+    """Rebuild Gold from Silver after the merge and return the fact table."""
+    inp = _inputs(spark, root)
+    return refresh.refresh_gold(spark, merged_silver(inp), _lake(spark, "refresh_gold"), inp.contract)
+
+
+def run_refresh_layers(spark, root):
+    """The whole refresh into a fresh lakehouse; one row count per layer."""
+    inp = _inputs(spark, root)
+    return refresh.refresh_layers(spark, root, inp.silver, _lake(spark, "refresh_layers"), LOG_FILE,
+                                  inp.contract, max_share=0.01)
