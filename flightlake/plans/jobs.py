@@ -8,6 +8,8 @@ checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlake.operators import analytics as A
@@ -20,7 +22,8 @@ from flightlake.plans import refresh
 from flightlake.plans.refresh import LayerPaths
 from flightlake.session import ensure_utc, run_folder
 from flightlake.sources import silver_table
-from flightlake.sources.tables import read_table
+from flightlake.sources import ontime_csv
+from flightlake.sources.tables import read_contract, read_table
 from flightlake.streaming import event_log, layers
 
 
@@ -230,3 +233,33 @@ def run_refresh_layers(spark, root):
     inp = _inputs(spark, root)
     return refresh.refresh_layers(spark, root, inp.silver, _lake(spark, "refresh_layers"), LOG_FILE,
                                   inp.contract, max_share=0.01)
+
+
+# Raw CSV files ---------------------------------------------------------------
+
+def _lines(spark, root):
+    ensure_utc(spark)
+    return read_table(spark, root, "ontime_csv")
+
+
+def run_csv_records(spark, root):
+    return ontime_csv.csv_records(_lines(spark, root), read_contract(spark, root))
+
+
+def run_csv_header_check(spark, root):
+    return ontime_csv.header_check(_lines(spark, root), read_contract(spark, root))
+
+
+def run_publish_csv_events(spark, root, max_bytes: int = 1_000_000):
+    """Publish CSV records as JSON events into a fresh log folder; returns the published rows.
+
+    Oversize records are left out; their file and row are written beside the
+    log as ``skipped`` so the count and rows can be reported.
+    """
+    base = run_folder(spark, "publish_csv_events")
+    events = ontime_csv.encode_events(_lines(spark, root)).checkpoint(eager=True)
+    ok, skipped = ontime_csv.split_unsendable(events, max_bytes)
+    ontime_csv.to_envelope(ok).write.mode("append").parquet(os.path.join(base, "event_log"))
+    skipped.select("file_name", "row_num", "body_bytes").write.mode("overwrite").parquet(
+        os.path.join(base, "skipped"))
+    return ok
