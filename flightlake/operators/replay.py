@@ -97,3 +97,38 @@ def late_delivery_profile(accepted: DataFrame, year: int = 2024) -> DataFrame:
     w = Window.partitionBy("month")
     return g.select("month", "lag_bucket", "deliveries",
                     round_ratio(F.col("deliveries") * 100, F.sum("deliveries").over(w)).alias("share_pct"))
+
+
+def merge_batch_metrics(accepted: DataFrame, prior_silver: DataFrame,
+                        contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
+    """What daily merges (oldest UTC enqueue date first) do to Silver.
+
+    Instead of replaying day by day, each key's daily offer (its latest
+    enqueue time that day) is compared with the best version stored before
+    that day: the prior Silver row or any earlier offer.  One window per key
+    over its few daily offers decides insert / update / ignore; a window over
+    one row per day accumulates the Silver size.
+    """
+    keys = contract.key_columns
+    offers = (accepted.groupBy(*keys, F.to_date("eh_enqueued_time").alias("day"))
+              .agg(F.max("eh_enqueued_time").alias("t")))
+    prior = prior_silver.select(*keys, F.lit(None).cast("date").alias("day"), F.col("eh_enqueued_time").alias("t"))
+    earlier = (Window.partitionBy(*keys).orderBy(F.col("day").asc_nulls_first())
+               .rowsBetween(Window.unboundedPreceding, -1))
+    judged = (offers.unionByName(prior)
+              .withColumn("_seen", F.count(F.lit(1)).over(earlier))
+              .withColumn("_best", F.max("t").over(earlier))
+              .where(F.col("day").isNotNull()))
+    action = (F.when(F.col("_seen") == 0, "inserted")
+              .when(F.col("t") > F.col("_best"), "updated").otherwise("ignored"))
+    per_day = (judged.groupBy("day")
+               .agg(F.count_if(action == "inserted").alias("inserted"),
+                    F.count_if(action == "updated").alias("updated"),
+                    F.count_if(action == "ignored").alias("ignored")))
+    deliveries = accepted.groupBy(F.to_date("eh_enqueued_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("deliveries"))
+    base = prior_silver.agg(F.count(F.lit(1))).scalar()
+    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (deliveries.join(per_day, "day")
+            .select("day", "deliveries", "inserted", "updated", "ignored",
+                    (base + F.sum("inserted").over(running)).cast("long").alias("silver_rows")))

@@ -77,3 +77,33 @@ def merge_rows(existing: DataFrame, updates: DataFrame, contract: Contract = DEF
 def silver_columns(contract: Contract = DEFAULT_CONTRACT) -> list[str]:
     return contract.columns + ["eh_enqueued_time", "eh_offset", "eh_partition_id",
                                "ingest_ts", "refreshed_at"]
+
+
+def promote_field(existing: DataFrame, updates: DataFrame, field: Field,
+                  contract: Contract = DEFAULT_CONTRACT, refreshed_at: Column | None = None) -> DataFrame:
+    """Upsert with one more contract column (such as YEAR) added to Silver.
+
+    Existing rows get NULL for it and are otherwise unchanged; winners taken
+    from ``updates`` (typed with the extended contract) carry its value.
+    """
+    extended = contract.with_field(field)
+    widened = existing.withColumn(field.column, F.lit(None).cast("int" if field.dtype == "int" else "string"))
+    cols = widened.columns
+    ts = refreshed_at if refreshed_at is not None else F.current_timestamp()
+    incoming = updates.withColumn("refreshed_at", ts).select(*cols)
+    return dedup_latest(widened.unionByName(incoming), extended.key_columns)
+
+
+def repair_renamed(raw: DataFrame, old: str = "ORIGIN", new: str = "ORIGIN_CODE") -> DataFrame:
+    """Read a renamed field back under its contract name.
+
+    A delivery whose object lacks ``old`` as a key but carries ``new`` (kept
+    in ``extra_fields``) gets ``old`` from it and ``repaired`` set; all other
+    deliveries are unchanged.
+    """
+    from flightlake.operators.bronze import body_map
+    candidate = F.col(old).isNull() & F.map_contains_key(F.col("extra_fields"), F.lit(new))
+    lacks_old = ~F.array_contains(F.map_keys(body_map(F.col("raw_payload"))), F.lit(old))
+    repaired = F.coalesce(F.when(candidate, lacks_old), F.lit(False))
+    return (raw.withColumn("repaired", repaired)
+            .withColumn(old, F.when(F.col("repaired"), F.col("extra_fields")[new]).otherwise(F.col(old))))

@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlake.operators import analytics as A
-from flightlake.operators import aircraft, bronze, drift, gold, health, replay, silver
+from flightlake.contract import Field
+from flightlake.operators import aircraft, bronze, drift, gold, health, layout, network, replay, silver
 from flightlake.plans.flights import (FlightInputs, accepted_deliveries, gold_fact, merged_silver,
                                       raw_events, typed_valid)
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from flightlake.session import ensure_utc, run_folder
 from flightlake.sources import silver_table
 from flightlake.sources import ontime_csv
 from flightlake.sources.tables import read_contract, read_table
-from flightlake.streaming import event_log, layers
+from flightlake.streaming import event_log, layers, monitors
 
 
 def _fact(spark: SparkSession, root: str) -> DataFrame:
@@ -263,3 +264,69 @@ def run_publish_csv_events(spark, root, max_bytes: int = 1_000_000):
     skipped.select("file_name", "row_num", "body_bytes").write.mode("overwrite").parquet(
         os.path.join(base, "skipped"))
     return ok
+
+
+# Layout and monitors ------------------------------------------------------------
+
+def run_preview_table(spark, root, table: str = "flight_events", n: int = 5):
+    ensure_utc(spark)
+    return layout.preview_table(read_table(spark, root, table), n)
+
+
+def run_compact_and_cluster(spark, root, cluster_by=("partition_id", "enqueued_time"), n_files: int = 8):
+    """Rewrite ``flight_events`` into at most ``n_files`` clustered files at a new location."""
+    ensure_utc(spark)
+    out = os.path.join(run_folder(spark, "compact_and_cluster"), "flight_events")
+    layout.compact_and_cluster(read_table(spark, root, "flight_events"), out, list(cluster_by), n_files)
+    return spark.read.parquet(out)
+
+
+def _monitor(spark, root, job, build):
+    ensure_utc(spark)
+    base = run_folder(spark, job)
+    log = event_log.read_log_files(spark, root, LOG_FILE)
+    q = monitors.start_snapshot(build(log), os.path.join(base, "result"), os.path.join(base, "checkpoint"))
+    q.awaitTermination()
+    return spark.read.parquet(os.path.join(base, "result"))
+
+
+def run_delivery_rate_windows(spark, root):
+    return _monitor(spark, root, "delivery_rate_windows", monitors.delivery_rates)
+
+
+def run_partition_progress(spark, root):
+    return _monitor(spark, root, "partition_progress", monitors.partition_progress)
+
+
+def run_merge_batch_metrics(spark, root):
+    inp = _inputs(spark, root)
+    return replay.merge_batch_metrics(accepted_deliveries(inp), inp.silver, inp.contract)
+
+
+YEAR_FIELD = Field("YEAR", "year", "int")
+
+
+def run_promote_new_field(spark, root):
+    """Silver keys with the promoted ``year`` column of their winning version."""
+    inp = _inputs(spark, root)
+    extended = inp.contract.with_field(YEAR_FIELD)
+    raw = bronze.parse_events(inp.log, extended)
+    typed = silver.accepted(silver.apply_contract(bronze.valid_rows(raw, extended), extended), extended)
+    merged = silver.promote_field(inp.silver, typed, YEAR_FIELD, inp.contract)
+    return merged.select(*inp.contract.key_columns, "year")
+
+
+def run_repair_renamed_field(spark, root):
+    """Recover ORIGIN_CODE deliveries into a copy of Silver; records what was recovered."""
+    inp, paths = _seeded(spark, root, "repair_renamed_field")
+    raw = silver.repair_renamed(raw_events(inp))
+    raw.where("repaired").select("eh_partition_id", "eh_offset").write.parquet(paths.table("recovered"))
+    typed = silver.apply_contract(bronze.valid_rows(raw, inp.contract), inp.contract)
+    silver_table.upsert(spark, paths.table("silver"), silver.accepted(typed, inp.contract), inp.contract)
+    out = silver_table.read_silver(spark, paths.table("silver"), inp.contract)
+    refresh.refresh_gold(spark, out, paths, inp.contract)
+    return out
+
+
+def run_airport_reachability(spark, root):
+    return network.airport_reachability(_fact(spark, root))

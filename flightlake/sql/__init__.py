@@ -35,6 +35,8 @@ def reference_sql(name: str) -> str:
     if not re.search(CHAIN_NAMES, body):
         return body
     chain = _strip_comments(sql_text("gold_fact_flights")).rstrip().rstrip(",")
-    if re.match(r"(?is)^with\b", body):
-        return "WITH " + chain + ",\n" + re.sub(r"(?is)^with\s+", "", body, count=1)
+    m = re.match(r"(?is)^with\s+(recursive\s+)?", body)
+    if m:
+        keyword = "WITH RECURSIVE " if m.group(1) else "WITH "
+        return keyword + chain + ",\n" + body[m.end():]
     return "WITH " + chain + "\n" + body
