@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightlake.operators import analytics as A
 from flightlake.contract import Field
-from flightlake.operators import aircraft, bronze, drift, gold, health, layout, network, replay, silver
+from flightlake.operators import aircraft, bronze, drift, gold, health, layout, models, network, replay, silver
 from flightlake.plans.flights import (FlightInputs, accepted_deliveries, gold_fact, merged_silver,
                                       raw_events, typed_valid)
 from pyspark.sql import functions as F
@@ -330,3 +330,11 @@ def run_repair_renamed_field(spark, root):
 
 def run_airport_reachability(spark, root):
     return network.airport_reachability(_fact(spark, root))
+
+
+def run_cancellation_risk_model(spark, root):
+    return models.cancellation_risk(_fact(spark, root))[0]
+
+
+def run_delay_risk_model(spark, root):
+    return models.delay_risk(_fact(spark, root))[0]
