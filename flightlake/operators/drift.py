@@ -51,13 +51,16 @@ def detect_drift(log: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> DataF
     def tag(kind, field):
         return F.struct(F.lit(kind).alias("kind"), field.cast("string").alias("field"))
 
-    extra = F.transform(F.filter(keys, lambda k: ~F.array_contains(wires, k)), lambda k: tag("additive", k))
-    absent = F.transform(F.filter(wires, lambda w: ~F.array_contains(keys, w)), lambda w: tag("missing", w))
-    bad = F.array_compact(F.array(*[
-        F.when(retyped(F.try_element_at(obj, F.lit(f.wire))), tag("retyped", F.lit(f.wire)))
-        for f in contract.int_fields]))
+    extra = F.transform(F.array_except(keys, wires), lambda k: tag("additive", k))
+    absent = F.transform(F.array_except(wires, keys), lambda w: tag("missing", w))
+    ints = [f.wire for f in contract.int_fields]
+    # Look each int value up once; the checks below then read plain columns.
+    values = _objects(log).select("obj", *[F.try_element_at(obj, F.lit(w)).alias(f"_v{i}")
+                                           for i, w in enumerate(ints)])
+    bad = F.array_compact(F.array(*[F.when(retyped(F.col(f"_v{i}")), tag("retyped", F.lit(w)))
+                                    for i, w in enumerate(ints)]))
     tags = F.concat(extra, absent, bad, F.array(tag("total", F.lit(None))))
-    counts = (_objects(log).select(F.inline(tags))
+    counts = (values.select(F.inline(tags))
               .groupBy("kind", "field").agg(F.count(F.lit(1)).alias("rows")))
     total = F.max(F.when(F.col("kind") == "total", F.col("rows"))).over(Window.partitionBy())
     return (counts.withColumn("_total", total).where(F.col("kind") != "total")
