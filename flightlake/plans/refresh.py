@@ -96,11 +96,12 @@ def refresh_layers(spark: SparkSession, log_path: str, prior_silver: DataFrame,
     shared_root(spark)
     raw_path = paths.table("events_raw")
     before = _count(spark, raw_path)
+    run_start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) - dt.timedelta(seconds=1)
     ingest_bronze(spark, log_path, paths, file_glob, contract)
     validate_bronze(spark, paths, contract)
     raw = spark.read.parquet(raw_path)
-    # The gate judges this run's new deliveries (all of them on a first run).
-    new = raw.where(F.col("ingest_ts") == raw.agg(F.max("ingest_ts")).scalar()) if before else raw
+    # The gate judges the deliveries this run ingested (all of them on a first run).
+    new = raw.where(F.col("ingest_ts") >= F.lit(run_start).cast("timestamp")) if before else raw
     envelope = new.select(F.col("eh_partition_id").alias("partition_id"),
                           F.col("eh_offset").alias("event_offset"),
                           F.col("eh_enqueued_time").alias("enqueued_time"),
