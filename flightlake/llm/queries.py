@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.llm import (language_id, mixing, packing, quality, secret_scan, simhash, token_rollups)
+from flightlake.llm import (language_id, mixing, neighbour_search, packing, quality, secret_scan, simhash,
+                            token_rollups, vector_dedup)
 from flightlake.session import run_folder
 from flightlake.sources.tables import read_table
 
@@ -85,3 +86,14 @@ def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_id.fit_languages(docs.where(fold("doc_id", 3) != 1))
     found = language_id.identify_languages(docs.select("doc_id", "text"), model)
     return found.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    table = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return neighbour_search.nearest_neighbours(table, table.where("vec_id % 100 = 0"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's number of near copies and the group that they form."""
+    return vector_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
