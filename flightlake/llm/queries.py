@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.llm import (language_id, mixing, neighbour_search, packing, quality, secret_scan, simhash,
-                            token_rollups, vector_dedup)
+from flightlake.llm import (language_id, mixing, neighbour_search, packing, quality, repeated_text,
+                            secret_scan, simhash, token_rollups, vector_dedup)
 from flightlake.session import run_folder
 from flightlake.sources.tables import read_table
 
@@ -97,3 +97,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding's number of near copies and the group that they form."""
     return vector_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses to earlier copies of its passages, and a digest of the rest."""
+    left = repeated_text.remove_repeats(read_table(spark, data_dir, "documents"))
+    length = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return left.select("doc_id", "n_bytes", length.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
