@@ -6,7 +6,8 @@ times its size, so windows are first gathered into phrases.  Among the short gra
 the one with the smallest hash is its anchor; neighbouring windows with one anchor form a
 phrase, and equal passages are cut into equal phrases wherever they stand.  Phrases are settled
 by their hashes alone, unless different phrases share an anchor: only there can a window repeat
-although its phrase does not.  Windows of those phrases are put in suffix order.  Where the
+although its phrase does not.  Windows of such a phrase at about the same distance from the anchor
+have a core in common; those whose core repeats are put in suffix order.  Where the
 common prefix of neighbours is as long as a window, the longest previous factor of a position
 reaches that length exactly if the previous or next smaller position belongs to the same run.
 
@@ -16,7 +17,8 @@ windows, so a passage that a third of all documents share never meets in one pla
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +27,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightlake.llm.arrow_text import text_bytes
-from flightlake.session import shared_root
+from flightlake.session import run_folder
 
 LENGTH, GRAM, WORD = 100, 24, 8
 ANCHORS = LENGTH - GRAM + 1
+#: Windows whose distance to the anchor falls into one step have a core in common.
+STEP = 16
+CORE = LENGTH - STEP + 1
 #: Bytes hashed together, and the bits that hold a place among them.
 PORTION, PLACE_BITS = 1 << 20, 28
 ODD = np.random.default_rng(12).integers(1 << 62, 1 << 63, 16, dtype=np.uint64) | np.uint64(1)
@@ -40,15 +45,31 @@ INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 OPEN, MIXED, MARK, REPEATED = range(4)
 
 
+def raw_words(body: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on as one number."""
+    return np.ndarray(len(body), "<u8", np.concatenate([body, np.zeros(WORD, np.uint8)]), strides=(1,))
+
+
+def stretch_words(raw: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+    """The bytes of the stretches of one length from each place on, eight to a column; the last columns may overlap."""
+    return np.column_stack([raw[places + step] for step in (*range(0, length - WORD, WORD), length - WORD)])
+
+
+def hash_words(words: np.ndarray) -> np.ndarray:
+    found = np.zeros(len(words), np.uint64)
+    for column in words.T:
+        found = (found ^ column) * ODD[8]
+        found ^= found >> np.uint64(29)
+    return found
+
+
 class Hashes:
     """Hashes of every word of eight bytes and, from running sums, of any longer stretch."""
 
     powers = np.ones((2, 1), np.uint64)
 
     def __init__(self, body: np.ndarray):
-        padded = np.concatenate([body, np.zeros(WORD, np.uint8)])
-        self.raw = np.ndarray(len(body), "<u8", padded, strides=(1,))
-        self.words = self.raw * ODD[0]
+        self.words = raw_words(body) * ODD[0]
         self.words ^= self.words >> np.uint64(29)
         self.words *= ODD[1]
         self.words ^= self.words >> np.uint64(32)
@@ -76,8 +97,9 @@ def portions(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
 
 
 def phrases(body: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Anchor hash, phrase hash, text number, start in the text and number of windows of every phrase."""
-    parts = [(np.empty(0, np.uint64),) * 2 + (np.empty(0, np.int64),) * 3]
+    """Anchor hash, phrase hash, text number, start in the text, number of windows and distance from
+    the start to the anchor of every phrase."""
+    parts = [(np.empty(0, np.uint64),) * 2 + (np.empty(0, np.int64),) * 4]
     for at, to in portions(offsets):
         part, marks = body[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at]
         if len(part) < LENGTH:
@@ -102,22 +124,23 @@ def phrases(body: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         starts = np.flatnonzero(whole & turn)
         lasts = np.flatnonzero(whole & np.append(turn[1:] | ~whole[1:], True))
         text = np.searchsorted(marks, starts, "right") - 1
-        parts.append((gram[anchor[starts]], hashes.stretch(starts, lasts + LENGTH), text + at, starts - marks[text], lasts - starts + 1))
+        parts.append((gram[anchor[starts]], hashes.stretch(starts, lasts + LENGTH), text + at, starts - marks[text],
+                      lasts - starts + 1, anchor[starts] - starts))
     return tuple(map(np.concatenate, zip(*parts)))
 
 
 def settle_phrases(ids: np.ndarray, body: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(state, anchor, phrase, id, start, windows) of the phrases of one batch.
+    """(state, anchor, phrase, id, start, windows, distance to the anchor) of the phrases of one batch.
 
     Repeats within the batch become runs of windows.  If a batch has several phrases with one
     anchor, a single row tells the other batches.  Rows that need no others get a number of their own for anchor.
     """
-    anchor, phrase, text, start, windows = phrases(body, offsets)
+    anchor, phrase, text, start, windows, lead = phrases(body, offsets)
     doc = ids[text]
     order = np.lexsort((start, doc, phrase, anchor))
-    anchor, phrase, doc, start, windows = (x[order] for x in (anchor, phrase, doc, start, windows))
-    same_anchor = np.append(False, anchor[1:] == anchor[:-1])
-    same = same_anchor & np.append(False, phrase[1:] == phrase[:-1])
+    anchor, phrase, doc, start, windows, lead = (x[order] for x in (anchor, phrase, doc, start, windows, lead))
+    same_anchor = np.append(False, anchor[1:] == anchor[:-1])[:len(anchor)]
+    same = same_anchor & np.append(False, phrase[1:] == phrase[:-1])[:len(anchor)]
     first = np.flatnonzero(~same_anchor)
     several = np.add.reduceat((~same).astype(int), first) > 1 if len(first) else np.empty(0, bool)
     state = np.where(np.repeat(several, np.diff(np.append(first, len(anchor)))), MIXED, OPEN)
@@ -127,10 +150,45 @@ def settle_phrases(ids: np.ndarray, body: np.ndarray, offsets: np.ndarray) -> tu
     own = state != REPEATED
     doc, start, windows = (np.concatenate([x[own], r]) for x, r in zip((doc, start, windows), runs))
     state = np.concatenate([state[own], np.full(len(runs[0]), REPEATED)])
-    anchor, phrase = (np.concatenate([x[own], np.zeros(len(runs[0]), np.uint64)]) for x in (anchor, phrase))
+    anchor, phrase, lead = (np.concatenate([x[own], np.zeros(len(runs[0]), x.dtype)]) for x in (anchor, phrase, lead))
     alone = (state == MIXED) | (state == REPEATED)
-    anchor[alone] = (doc[alone].astype(np.uint64) * ODD[6] + start[alone].astype(np.uint64)) * ODD[7]
-    return state, anchor.view(np.int64), phrase.view(np.int64), doc, start, windows
+    anchor[alone] = own_numbers(doc[alone], start[alone])
+    return state, anchor.view(np.int64), phrase.view(np.int64), doc, start, windows, lead
+
+
+def own_numbers(doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """A number for each place that spreads rows evenly and hardly ever meets another."""
+    return (doc.astype(np.uint64) * ODD[6] + start.astype(np.uint64)) * ODD[7]
+
+
+def settle_cores(ids: np.ndarray, body: np.ndarray, offsets: np.ndarray, text: np.ndarray, start: np.ndarray,
+                 windows: np.ndarray, lead: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(state, core, id, start, windows) of the steps of mixed phrases in one batch.
+
+    ``text``, ``start``, ``windows`` and ``lead`` describe the phrases.  A core that the batch has
+    several times is told to the others by a single row.
+    """
+    low, high = (lead - windows + 1) // STEP, lead // STEP
+    steps = high - low + 1
+    each = np.repeat(np.arange(len(text)), steps)
+    step = np.arange(len(each)) - np.repeat(np.cumsum(steps) - steps, steps) + low[each]
+    anchor = (start + lead)[each]
+    first = np.maximum(anchor - step * STEP - STEP + 1, start[each])
+    last = np.minimum(anchor - step * STEP, (start + windows)[each] - 1)
+    core = np.empty(len(each), np.uint64)
+    raw, place = raw_words(body), offsets[text[each]] + anchor - step * STEP
+    for at in range(0, len(each), PORTION):
+        core[at:at + PORTION] = hash_words(stretch_words(raw, place[at:at + PORTION], CORE))
+    order = np.argsort(core, kind="stable")
+    new = np.append(True, core[order[1:]] != core[order[:-1]])[:len(order)]
+    heads = np.flatnonzero(new)
+    several = np.diff(np.append(heads, len(order))) > 1
+    state = np.full(len(each), OPEN)
+    state[order[np.repeat(several, np.diff(np.append(heads, len(order))))]] = MIXED
+    state[order[heads[several]]] = MARK
+    doc, alone = ids[text[each]], state == MIXED
+    core[alone] = own_numbers(doc[alone], first[alone])
+    return state, core.view(np.int64), doc, first, last - first + 1
 
 
 def joined_runs(doc: np.ndarray, start: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -159,30 +217,22 @@ def suffix_repeats(words: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.
 
 def settle_windows(ids: np.ndarray, body: np.ndarray, offsets: np.ndarray, text: np.ndarray, start: np.ndarray,
                    windows: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(repeated, hash, second hash, id, start, windows) of the windows of mixed phrases in one batch.
+    """(repeated, hash, second hash, id, start, windows) of chosen windows in one batch.
 
-    ``text``, ``start`` and ``windows`` describe the phrases, by text.
+    ``text``, ``start`` and ``windows`` describe runs of such windows.
     """
-    steps = [*range(0, LENGTH - WORD, WORD), LENGTH - WORD]
-    parts = [(np.empty((0, len(steps)), np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))]
-    for at, to in portions(offsets):
-        own = (text >= at) & (text < to)
-        if not own.any():
-            continue
-        hashes, n = Hashes(body[offsets[at]:offsets[to]]), windows[own]
-        number = np.repeat(text[own], n)
-        local = np.repeat(start[own], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        place = local + offsets[number] - offsets[at]
-        words = np.column_stack([hashes.raw[place + step] for step in steps])
-        parts.append((words.byteswap(), hashes.stretch(place, place + LENGTH), ids[number], local))
-    words, key, doc, local = map(np.concatenate, zip(*parts))
+    number = np.repeat(text, windows)
+    local = np.repeat(start, windows) + np.arange(len(number)) - np.repeat(np.cumsum(windows) - windows, windows)
+    words, doc = stretch_words(raw_words(body), offsets[number] + local, LENGTH), ids[number]
+    key = hash_words(words)
+    words = words.byteswap()
     repeated = suffix_repeats(words, doc, local)
-    second = (words * ODD[:len(steps)]).sum(axis=1)
+    second = (words * ODD[:words.shape[1]]).sum(axis=1)
     second ^= second >> np.uint64(32)
     runs = joined_runs(doc[repeated], local[repeated], np.ones(repeated.sum(), np.int64))
-    left, none = ~repeated, np.zeros(len(runs[0]), np.uint64)
-    return (np.arange(left.sum() + len(none)) >= left.sum(), np.append(key[left], none).view(np.int64),
-            np.append(second[left], none).view(np.int64), np.append(doc[left], runs[0]),
+    left, own = ~repeated, own_numbers(runs[0], runs[1])
+    return (np.arange(left.sum() + len(own)) >= left.sum(), np.append(key[left], own).view(np.int64),
+            np.append(second[left], own).view(np.int64), np.append(doc[left], runs[0]),
             np.append(local[left], runs[1]), np.append(np.ones(left.sum(), np.int64), runs[2]))
 
 
@@ -195,45 +245,56 @@ def remove_repeats(docs: DataFrame, *, id_column: str = "doc_id", text_column: s
     texts are empty.  Ids are whole numbers; rows that repeat an id should be copies, and count as
     one document.  A row without id is neither compared nor shortened.  Other columns are dropped.
     """
-    shared_root(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = settle_phrases(batch.column(0).to_numpy(), *text_bytes(batch.column(1)))
             yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in found],
-                                             names=["state", "anchor", "phrase", "doc_id", "start", "windows"])
+                                             names=["state", "anchor", "phrase", "doc_id", "start", "windows", "lead"])
 
     earlier = Window.partitionBy("anchor", "phrase").orderBy("doc_id", "start")
     group = Window.partitionBy("anchor")
     whole = texts.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
-    cut_up = (whole.mapInArrow(cut, "state long, anchor long, phrase long, doc_id long, start long, windows long")
+    cut_up = (whole.mapInArrow(cut, "state long, anchor long, phrase long, doc_id long, start long, windows long, lead long")
               .repartition("anchor").withColumn("again", F.rank().over(earlier) > 1)
               .withColumn("mixed", (F.min("phrase").over(group) != F.max("phrase").over(group)) | (F.max("state").over(group) >= MIXED)))
     repeated = (F.col("state") == REPEATED) | F.col("again")
-    phrases_found = (cut_up.where(repeated | F.col("mixed"))
-                     .select("doc_id", "start", "windows", repeated.alias("repeated")).checkpoint())
-
-    def gathered(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("windows").alias("windows")) \
-            .withColumnRenamed("doc_id", name)
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            starts, windows = batch.column(2), batch.column(3)
-            text = np.repeat(np.arange(len(batch)), starts.value_lengths().to_numpy())
-            found = settle_windows(batch.column(0).to_numpy(), *text_bytes(batch.column(1)), text,
-                                   starts.flatten().to_numpy(), windows.flatten().to_numpy())
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, found)),
-                                             names=["repeated", "key", "second", "doc_id", "start", "windows"])
-
-    open_phrases = gathered(phrases_found.where("not repeated"), "marked_id")
-    windows = (texts.join(open_phrases, F.col("doc_id") == F.col("marked_id")).select("doc_id", "text", "starts", "windows")
-               .mapInArrow(compare, "repeated boolean, key long, second long, doc_id long, start long, windows long"))
+    found = os.path.join(run_folder(texts.sparkSession, "repeated-text"), "phrases")
+    cut_up.where(repeated | F.col("mixed")).select("doc_id", "start", "windows", "lead", repeated.alias("repeated")).write.parquet(found)
+    phrases_found = texts.sparkSession.read.parquet(found)
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        """The runs of each document in one row; a document has fewer than it has bytes."""
+        return rows.groupBy(F.col("doc_id").alias("marked_id")).agg(
+            *[F.collect_list(c).alias(c) for c in rows.columns if c != "doc_id"])
+
+    def settled(rows: DataFrame, settle: Callable, schema: str) -> DataFrame:
+        """What ``settle`` finds from whole texts and their runs."""
+        names = [part.split()[0] for part in schema.split(", ")]
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if not len(batch):
+                    continue
+                text = np.repeat(np.arange(len(batch)), batch.column(2).value_lengths().to_numpy())
+                runs = [c.flatten().to_numpy() for c in batch.columns[2:]]
+                found = settle(batch.column(0).to_numpy(), *text_bytes(batch.column(1)), text, *runs)
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, found)), names=names)
+
+        marked = gathered(rows)
+        return (texts.join(marked, F.col("doc_id") == F.col("marked_id")).select("doc_id", "text", *marked.columns[1:])
+                .mapInArrow(run, schema))
+
+    mixed = phrases_found.where("not repeated").select("doc_id", "start", "windows", "lead")
+    alike = Window.partitionBy("core")
+    cores = (settled(mixed, settle_cores, "state long, core long, doc_id long, start long, windows long")
+             .withColumn("again", (F.count(F.lit(1)).over(alike) > 1) | (F.col("state") != OPEN))
+             .where("again").select("doc_id", "start", "windows"))
+    windows = settled(cores, settle_windows, "repeated boolean, key long, second long, doc_id long, start long, windows long")
     firsts = Window.partitionBy("key", "second").orderBy("doc_id", "start")
-    later = windows.where("not repeated").withColumn("again", F.rank().over(firsts) > 1).where("again")
+    later = windows.withColumn("again", F.col("repeated") | (F.rank().over(firsts) > 1)).where("again")
     runs = (phrases_found.where("repeated").select("doc_id", "start", "windows")
-            .unionByName(windows.where("repeated").select("doc_id", "start", "windows"))
             .unionByName(later.select("doc_id", "start", "windows")))
 
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
@@ -256,6 +317,6 @@ def remove_repeats(docs: DataFrame, *, id_column: str = "doc_id", text_column: s
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(offsets)), pa.array(removed, pa.list_(span)),
                                               pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "removed", "kept"])
 
-    return (texts.join(gathered(runs, "marked_id"), F.col("doc_id") == F.col("marked_id"), "left")
-            .select("doc_id", "text", "starts", "windows")
+    return (texts.join(gathered(runs), F.col("doc_id") == F.col("marked_id"), "left")
+            .select("doc_id", "text", "start", "windows")
             .mapInArrow(remove, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"))
