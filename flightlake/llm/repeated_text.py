@@ -255,8 +255,8 @@ def remove_repeats(docs: DataFrame, *, id_column: str = "doc_id", text_column: s
 
     earlier = Window.partitionBy("anchor", "phrase").orderBy("doc_id", "start")
     group = Window.partitionBy("anchor")
-    whole = texts.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
-    cut_up = (whole.mapInArrow(cut, "state long, anchor long, phrase long, doc_id long, start long, windows long, lead long")
+    known = texts.where(F.col("doc_id").isNotNull())  # all joins share one shuffle of it
+    cut_up = (known.mapInArrow(cut, "state long, anchor long, phrase long, doc_id long, start long, windows long, lead long")
               .repartition("anchor").withColumn("again", F.rank().over(earlier) > 1)
               .withColumn("mixed", (F.min("phrase").over(group) != F.max("phrase").over(group)) | (F.max("state").over(group) >= MIXED)))
     repeated = (F.col("state") == REPEATED) | F.col("again")
@@ -283,7 +283,7 @@ def remove_repeats(docs: DataFrame, *, id_column: str = "doc_id", text_column: s
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, found)), names=names)
 
         marked = gathered(rows)
-        return (texts.join(marked, F.col("doc_id") == F.col("marked_id")).select("doc_id", "text", *marked.columns[1:])
+        return (known.join(marked, F.col("doc_id") == F.col("marked_id")).select("doc_id", "text", *marked.columns[1:])
                 .mapInArrow(run, schema))
 
     mixed = phrases_found.where("not repeated").select("doc_id", "start", "windows", "lead")
@@ -317,6 +317,8 @@ def remove_repeats(docs: DataFrame, *, id_column: str = "doc_id", text_column: s
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(offsets)), pa.array(removed, pa.list_(span)),
                                               pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "removed", "kept"])
 
-    return (texts.join(gathered(runs), F.col("doc_id") == F.col("marked_id"), "left")
-            .select("doc_id", "text", "start", "windows")
+    nothing = F.lit(None).cast("array<long>")
+    nameless = texts.where(F.col("doc_id").isNull()).select("*", nothing.alias("start"), nothing.alias("windows"))
+    return (known.join(gathered(runs), F.col("doc_id") == F.col("marked_id"), "left")
+            .select("doc_id", "text", "start", "windows").unionByName(nameless)
             .mapInArrow(remove, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"))
