@@ -245,7 +245,9 @@ def remove_repeats(docs: DataFrame, *, id_column: str = "doc_id", text_column: s
     texts are empty.  Ids are whole numbers; rows that repeat an id should be copies, and count as
     one document.  A row without id is neither compared nor shortened.  Other columns are dropped.
     """
-    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    texts = docs.select(id_column, text_column)
+    if texts.dtypes != [("doc_id", "bigint"), ("text", "string")]:  # a needless alias would keep the joins from sharing a shuffle
+        texts = texts.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
