@@ -22,9 +22,8 @@ from flightlake.sources.tables import read_table
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops the documents that the quality model rejects; it learns from the folder's labels."""
     model = quality.fit_quality(docs, read_table(spark, data_dir, "labels"))
-    taken = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
-    scored = quality.score_quality(docs.select(taken, F.col("text").alias("text")), model)
-    return scored.where(F.col("score") >= LEAST_QUALITY).select("document.*")
+    scored = quality.score_quality(docs, model, score_column="quality_of_text")
+    return scored.where(F.col("quality_of_text") >= LEAST_QUALITY).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

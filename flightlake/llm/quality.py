@@ -26,7 +26,7 @@ TERMS_LOG2, SIZE, HIDDEN = 15, 32, 32
 #: Tasks that learn from the bounded sample; each sends one table of sums to the Spark driver.
 TASKS = 8
 #: Bytes looked at together.
-PORTION = 1 << 20
+PORTION = 1 << 18
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 POWERS = PRIME ** np.arange(64, dtype=np.uint64)
 #: 0 lower-case letters and all bytes beyond ASCII, 1 capitals, 2 digits, else the symbol itself.
@@ -186,8 +186,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, *, id_column: str = "doc_id"
                          np.array([r.label for r in rows]), vectors)
 
 
-def score_quality(docs: DataFrame, model: QualityModel | None, text_column: str = "text") -> DataFrame:
-    """``docs`` with ``score``, the probability that a document is of good quality.
+def score_quality(docs: DataFrame, model: QualityModel | None, text_column: str = "text",
+                  score_column: str = "score") -> DataFrame:
+    """``docs`` with ``score_column``, the probability that a document is of good quality.
 
     Null and empty texts are scored as texts without words.  Without a model every score is 0.5.
     An existing column of that name is replaced.
@@ -202,4 +203,4 @@ def score_quality(docs: DataFrame, model: QualityModel | None, text_column: str
             index.append(index_vectors())
         return [pa.array(shared.value.scores(pooled(batch.column(text_column), shared.value.vectors, index[0])).astype(float))]
 
-    return add_columns(docs, T.StructType([T.StructField("score", T.DoubleType())]), compute)
+    return add_columns(docs, T.StructType([T.StructField(score_column, T.DoubleType())]), compute)

@@ -33,6 +33,8 @@ RUN = 255
 PIVOTS = np.random.default_rng(7).integers(0, 1 << 63, 16, dtype=np.uint64) * np.uint64(2)
 #: Pairs compared at once.
 PAIRS = 1 << 20
+#: Shingles counted at once, beyond those of a single text.
+SHINGLES = 1 << 17
 
 
 def shingle_hashes(text: bytes | None, shingle: int, seed: int) -> list[int]:
@@ -75,7 +77,7 @@ def add_fingerprints(docs: DataFrame, text_column: str, shingle: int, seed: int
         for text in batch.column(text_column).cast(pa.binary()):
             hashes += shingle_hashes(text.as_py(), shingle, seed)
             firsts.append(len(hashes))
-            if len(hashes) > PAIRS:
+            if len(hashes) > SHINGLES:
                 close()
         close()
         return [pa.array(np.concatenate(marks).view(np.int64))]
