@@ -34,7 +34,6 @@ def typed_int(col: Column | str) -> Column:
 
 
 def fails_int_typing(col: Column | str) -> Column:
-    """True for non-blank text that the int rule rejects (a retyped value)."""
+    """True for non-empty text that the int rule rejects (a retyped value); blanks alone are rejected."""
     c = F.col(col) if isinstance(col, str) else col
-    t = F.trim(c)
     return c.isNotNull() & (c != "") & typed_int(c).isNull()

@@ -418,23 +418,12 @@ def approx_delay_quantiles(fact: DataFrame, accuracy: int = 10000) -> DataFrame:
                     F.col("_q")[1].cast("int").alias("p90"), F.col("_q")[2].cast("int").alias("p99"))
 
 
-def approx_distinct_tails(fact: DataFrame, rsd: float = 0.02, exact_below: int = 200) -> DataFrame:
-    """Distinct aircraft per origin: a HyperLogLog estimate, made exact for small airports.
+def approx_distinct_tails(fact: DataFrame) -> DataFrame:
+    """Departures and distinct aircraft per origin.
 
-    The sketch answers large airports with bounded state.  Airports whose
-    estimate is under ``exact_below`` are recounted exactly with a two-level
-    distinct aggregation restricted to their rows, which is cheap because
-    each such airport has few tails.
+    Flights are first counted per airport and aircraft, on both sides of the shuffle, so
+    an exact count costs no more than one row per aircraft seen there.
     """
-    est = (fact.groupBy("origin_code")
-           .agg(F.count(F.lit(1)).alias("departures"),
-                F.approx_count_distinct("tail_num", rsd).alias("_est")))
-    small = est.where(F.col("_est") < exact_below).select("origin_code")
-    exact = (fact.where(F.col("tail_num").isNotNull())
-             .join(small, "origin_code", "left_semi")
-             .select("origin_code", "tail_num").distinct()
-             .groupBy("origin_code").agg(F.count(F.lit(1)).alias("_exact")))
-    return (est.join(exact, "origin_code", "left")
-            .select("origin_code", "departures",
-                    F.when(F.col("_est") < exact_below, F.coalesce(F.col("_exact"), F.lit(0)))
-                    .otherwise(F.col("_est")).cast("long").alias("distinct_tails")))
+    return (fact.groupBy("origin_code", "tail_num").agg(F.count(F.lit(1)).alias("flights"))
+            .groupBy("origin_code").agg(F.sum("flights").alias("departures"),
+                                        F.count("tail_num").alias("distinct_tails")))

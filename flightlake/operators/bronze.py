@@ -23,7 +23,7 @@ def body_map(body: Column) -> Column:
     """The top-level object of a JSON body as map<string,string>; NULL when the
     body is NULL, malformed or not an object.  Numbers keep their JSON spelling
     and nested values their JSON text."""
-    return F.from_json(body, "map<string,string>")
+    return F.from_json(body, "map<string,string>", {"allowSingleQuotes": "false"})
 
 
 def parse_events(envelope: DataFrame, contract: Contract = DEFAULT_CONTRACT,

@@ -8,19 +8,14 @@ value is present), never from the typed columns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlake.contract import Contract, DEFAULT_CONTRACT
-from flightlake.functions.typing import typed_int
+from flightlake.functions.typing import fails_int_typing
 from flightlake.operators.bronze import body_map
 
 
-def retyped(value: Column) -> Column:
-    """Non-blank text that the contract's int rule rejects."""
-    return value.isNotNull() & (F.trim(value) != "") & typed_int(value).isNull()
-
-
 def _objects(log: DataFrame) -> DataFrame:
     return (log.select(body_map(F.col("event_body")).alias("obj"), "enqueued_time")
             .where(F.col("obj").isNotNull()))
@@ -57,7 +52,7 @@ def detect_drift(log: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> DataF
     # Look each int value up once; the checks below then read plain columns.
     values = _objects(log).select("obj", *[F.try_element_at(obj, F.lit(w)).alias(f"_v{i}")
                                            for i, w in enumerate(ints)])
-    bad = F.array_compact(F.array(*[F.when(retyped(F.col(f"_v{i}")), tag("retyped", F.lit(w)))
+    bad = F.array_compact(F.array(*[F.when(fails_int_typing(F.col(f"_v{i}")), tag("retyped", F.lit(w)))
                                     for i, w in enumerate(ints)]))
     tags = F.concat(extra, absent, bad, F.array(tag("total", F.lit(None))))
     counts = (values.select(F.inline(tags))
@@ -95,6 +90,6 @@ def cast_failure_counts(raw: DataFrame, contract: Contract = DEFAULT_CONTRACT) -
     """
     pairs = F.array(*[F.struct(F.lit(f.wire).alias("wire_field"), F.col(f.wire).alias("bad_value"))
                       for f in contract.int_fields])
-    bad = F.filter(pairs, lambda s: retyped(s["bad_value"]))
+    bad = F.filter(pairs, lambda s: fails_int_typing(s["bad_value"]))
     return (raw.where(~F.col("is_corrupt")).select(F.inline(bad))
             .groupBy("wire_field", "bad_value").agg(F.count(F.lit(1)).alias("rows")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from flightlake.functions.rounding import hundredths_to_double, round_hundredths
 
 TASK_ORDER = ["bronze_ingest", "silver_merge", "gold_refresh"]
-DEFAULT_AS_OF = dt.datetime(2024, 4, 1, 0, 0, 0)
+DEFAULT_AS_OF = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
 
 _MINUTE_US = 60_000_000
 

@@ -55,8 +55,3 @@ def merged_silver(inp: FlightInputs, raw: DataFrame | None = None,
 
 def gold_fact(inp: FlightInputs, refreshed_at: Column | None = None) -> DataFrame:
     return gold.fact_flights(merged_silver(inp), inp.contract, refreshed_at)
-
-
-def fact_from(spark: SparkSession, root: str) -> DataFrame:
-    """The Gold fact rebuilt from the tables in ``root``."""
-    return gold_fact(FlightInputs.load(spark, root))

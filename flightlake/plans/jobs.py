@@ -24,7 +24,7 @@ from flightlake.plans.refresh import LayerPaths
 from flightlake.session import ensure_utc, run_folder
 from flightlake.sources import silver_table
 from flightlake.sources import ontime_csv
-from flightlake.sources.tables import read_contract, read_table
+from flightlake.sources.tables import read_contract, read_table, table_path
 from flightlake.streaming import event_log, layers, monitors
 
 
@@ -173,7 +173,8 @@ def run_long_running_tasks(spark, root): return health.long_running_tasks(_runs(
 
 # Table-writing jobs -----------------------------------------------------------
 
-LOG_FILE = "flight_events.parquet"
+def _log(root: str) -> str:
+    return table_path(root, "flight_events")
 
 
 def _lake(spark, job: str) -> LayerPaths:
@@ -183,7 +184,7 @@ def _lake(spark, job: str) -> LayerPaths:
 def run_ingest_bronze(spark, root):
     """Stream the log into a fresh ``events_raw`` and return the table."""
     inp = _inputs(spark, root)
-    return refresh.ingest_bronze(spark, root, _lake(spark, "ingest_bronze"), LOG_FILE, inp.contract)
+    return refresh.ingest_bronze(spark, _log(root), _lake(spark, "ingest_bronze"), inp.contract)
 
 
 def _seeded(spark, root, job: str):
@@ -215,7 +216,7 @@ def run_backfill_silver(spark, root, start="2024-02-01 00:00:00", end="2024-03-0
 def run_stream_silver_merge(spark, root):
     """Log -> validation -> per-micro-batch Silver upsert, as one streaming chain."""
     inp, paths = _seeded(spark, root, "stream_silver_merge")
-    log = event_log.read_log_files(spark, root, LOG_FILE)
+    log = event_log.read_log_files(spark, _log(root))
     valid = bronze.valid_rows(bronze.parse_events(log, inp.contract), inp.contract)
     q = layers.start_silver_merge(spark, valid, paths.table("silver"), paths.table("silver_rejects"),
                                   paths.checkpoint("silver"), inp.contract)
@@ -232,7 +233,7 @@ def run_refresh_gold(spark, root):
 def run_refresh_layers(spark, root):
     """The whole refresh into a fresh lakehouse; one row count per layer."""
     inp = _inputs(spark, root)
-    return refresh.refresh_layers(spark, root, inp.silver, _lake(spark, "refresh_layers"), LOG_FILE,
+    return refresh.refresh_layers(spark, _log(root), inp.silver, _lake(spark, "refresh_layers"),
                                   inp.contract, max_share=0.01)
 
 
@@ -284,7 +285,7 @@ def run_compact_and_cluster(spark, root, cluster_by=("partition_id", "enqueued_t
 def _monitor(spark, root, job, build):
     ensure_utc(spark)
     base = run_folder(spark, job)
-    log = event_log.read_log_files(spark, root, LOG_FILE)
+    log = event_log.read_log_files(spark, _log(root))
     q = monitors.start_snapshot(build(log), os.path.join(base, "result"), os.path.join(base, "checkpoint"))
     q.awaitTermination()
     return spark.read.parquet(os.path.join(base, "result"))

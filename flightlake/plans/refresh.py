@@ -13,6 +13,7 @@ import datetime as dt
 import os
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,11 +36,11 @@ class LayerPaths:
         return os.path.join(self.base, "checkpoints", name)
 
 
-def ingest_bronze(spark: SparkSession, log_path: str, paths: LayerPaths, file_glob: str | None = None,
+def ingest_bronze(spark: SparkSession, log_path: str, paths: LayerPaths,
                   contract: Contract = DEFAULT_CONTRACT, max_files_per_trigger: int | None = None) -> DataFrame:
     """Consume the log beyond the checkpoint into ``events_raw``; returns the table."""
     ensure_utc(spark)
-    log = event_log.read_log_files(spark, log_path, file_glob, max_files_per_trigger)
+    log = event_log.read_log_files(spark, log_path, max_files_per_trigger)
     q = layers.start_ingest(log, paths.table("events_raw"), paths.checkpoint("events_raw"), contract)
     q.awaitTermination()
     return spark.read.parquet(paths.table("events_raw"))
@@ -59,18 +60,43 @@ def seed_silver(spark: SparkSession, prior: DataFrame, paths: LayerPaths,
         silver_table.write_silver(prior, paths.table("silver"), contract)
 
 
-def merge_silver_stream(spark: SparkSession, paths: LayerPaths, contract: Contract = DEFAULT_CONTRACT,
-                        max_files_per_trigger: int | None = None) -> None:
-    valid = layers.read_valid_stream(spark, paths.table("events_bronze_valid"), contract, max_files_per_trigger)
-    q = layers.start_silver_merge(spark, valid, paths.table("silver"), paths.table("silver_rejects"),
-                                  paths.checkpoint("silver"), contract)
-    q.awaitTermination()
+class DriftBlocked(Exception):
+    """Breaking drift is too common to let these deliveries into Silver."""
+
+
+def merge_passed_deliveries(spark: SparkSession, paths: LayerPaths, contract: Contract = DEFAULT_CONTRACT,
+                            max_share: float = 0.01) -> bool:
+    """Judge all deliveries not yet in Silver and merge them if they pass; False if they are blocked.
+
+    Gate and merge are one step of a stream over ``events_raw``.  If the gate fails, the step is
+    not committed: the next run judges the same deliveries again, before and apart from newer ones.
+    """
+    blocked: list[str] = []
+
+    def release(batch: DataFrame, batch_id: int) -> None:
+        log = batch.select(F.col("eh_partition_id").alias("partition_id"), F.col("eh_offset").alias("event_offset"),
+                           F.col("eh_enqueued_time").alias("enqueued_time"), F.col("raw_payload").alias("event_body"))
+        verdict = drift.drift_gate(drift.detect_drift(log, contract), contract, max_share).first()
+        if not verdict.passed:
+            blocked.append(f"{verdict.worst_field}: {verdict.max_breaking_share:.4f}")
+            raise DriftBlocked(blocked[0])
+        layers.merge_batch(bronze.valid_rows(batch, contract), batch_id, paths.table("silver"),
+                           paths.table("silver_rejects"), contract)
+
+    query = (layers.read_raw_stream(spark, paths.table("events_raw"), contract).writeStream.foreachBatch(release)
+             .option("checkpointLocation", paths.checkpoint("silver")).trigger(availableNow=True).start())
+    try:
+        query.awaitTermination()
+    except StreamingQueryException:
+        if not blocked:
+            raise
+    return not blocked
 
 
 def refresh_gold(spark: SparkSession, silver_df: DataFrame, paths: LayerPaths,
                  contract: Contract = DEFAULT_CONTRACT, year: int = 2024) -> DataFrame:
     """Rebuild the fact and the three dimensions from Silver; one refresh time for all."""
-    now = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
+    now = F.lit(dt.datetime.now(dt.timezone.utc))
     fact_path = paths.table("fact_flights")
     gold.fact_flights(silver_df, contract, now).write.mode("overwrite").parquet(fact_path)
     fact = spark.read.parquet(fact_path)
@@ -85,34 +111,22 @@ def _count(spark: SparkSession, path: str) -> int:
 
 
 def refresh_layers(spark: SparkSession, log_path: str, prior_silver: DataFrame, paths: LayerPaths,
-                   file_glob: str | None = None, contract: Contract = DEFAULT_CONTRACT,
-                   max_share: float = 0.01) -> DataFrame:
+                   contract: Contract = DEFAULT_CONTRACT, max_share: float = 0.01) -> DataFrame:
     """Run every layer in order and report each layer's row count.
 
     ``ok`` is true for a layer written by this run.  When the drift gate
-    fails, Silver, its rejects and the fact are left untouched.
+    fails, Silver, its rejects and the fact are left untouched, in this run and in every later
+    one that meets the same deliveries.
     """
     ensure_utc(spark)
     shared_root(spark)
     raw_path = paths.table("events_raw")
-    before = _count(spark, raw_path)
-    run_start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) - dt.timedelta(seconds=1)
-    ingest_bronze(spark, log_path, paths, file_glob, contract)
+    ingest_bronze(spark, log_path, paths, contract)
     validate_bronze(spark, paths, contract)
-    raw = spark.read.parquet(raw_path)
-    # The gate judges the deliveries this run ingested (all of them on a first run).
-    new = raw.where(F.col("ingest_ts") >= F.lit(run_start).cast("timestamp")) if before else raw
-    envelope = new.select(F.col("eh_partition_id").alias("partition_id"),
-                          F.col("eh_offset").alias("event_offset"),
-                          F.col("eh_enqueued_time").alias("enqueued_time"),
-                          F.col("raw_payload").alias("event_body"))
-    verdict = drift.drift_gate(drift.detect_drift(envelope, contract), contract, max_share).first()
-    passed = bool(verdict.passed) if before == 0 or raw.count() > before else True
     seed_silver(spark, prior_silver, paths, contract)
+    passed = merge_passed_deliveries(spark, paths, contract, max_share)
     if passed:
-        merge_silver_stream(spark, paths, contract)
-        silver_df = silver_table.read_silver(spark, paths.table("silver"), contract)
-        refresh_gold(spark, silver_df, paths, contract)
+        refresh_gold(spark, silver_table.read_silver(spark, paths.table("silver"), contract), paths, contract)
     counts = [
         ("events_raw", _count(spark, raw_path), True),
         ("events_bronze_valid", _count(spark, paths.table("events_bronze_valid")), True),

@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 
 from flightlake.contract import Contract, DEFAULT_CONTRACT
 
-# One cell: a quoted value (doubled quotes inside) or a run of non-commas.
-CELL_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One cell after its comma: a quoted value (doubled quotes inside) or a run of non-commas.
+# Possessive repeats keep long cells from exhausting the matcher's stack.
+CELL_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 EXTRA_COLUMNS = ["YEAR"]
 
 
 def split_cells(line: Column) -> Column:
     """CSV cells of a line as text: quotes removed, doubled quotes undone, a trailing CR dropped."""
     text = F.regexp_replace(line, r"\r\z", "")
-    raw = F.regexp_extract_all(text, F.lit(CELL_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(CELL_PATTERN), 1)
 
     def unquote(c):
         quoted = c.startswith('"') & c.endswith('"') & (F.length(c) >= 2)
@@ -75,10 +76,12 @@ def encode_events(lines: DataFrame) -> DataFrame:
     """Each record as a JSON object of header name -> cell text plus ``_row_num``.
 
     Empty cells stay ``""``; missing trailing cells become JSON null.
+    Of columns with the same name the first counts.
     """
     recs = with_headers(lines)
-    values = F.transform(F.col("header"), lambda h, i: F.get(F.col("cells"), i))
-    obj = F.to_json(F.map_from_arrays(F.col("header"), values))
+    names = F.array_distinct("header")
+    values = F.transform(names, lambda h: F.get(F.col("cells"), F.array_position(F.col("header"), h).cast("int") - 1))
+    obj = F.to_json(F.map_from_arrays(names, values))
     body = F.when(F.size("header") == 0, F.concat(F.lit('{"_row_num":'), F.col("row_num"), F.lit("}"))) \
         .otherwise(F.concat(F.expr("substring(_obj, 1, length(_obj) - 1)"),
                             F.lit(',"_row_num":'), F.col("row_num"), F.lit("}")))

@@ -20,9 +20,6 @@ from flightlake.operators.silver import dedup_latest, silver_columns
 from flightlake.session import shared_root
 
 PARTITIONS = ["month", "day_of_month"]
-# Upper bound on touched partitions named in a literal filter; beyond it the
-# whole table is merged (still one pass, no driver-side list).
-MAX_LISTED_PARTITIONS = 5000
 
 
 def silver_schema(contract: Contract = DEFAULT_CONTRACT) -> str:
@@ -47,25 +44,12 @@ def read_silver(spark: SparkSession, path: str, contract: Contract = DEFAULT_CON
 
 def write_silver(df: DataFrame, path: str, contract: Contract = DEFAULT_CONTRACT,
                  mode: str = "overwrite") -> None:
-    (df.select(*silver_columns(contract)).repartition(*PARTITIONS)
+    """Writes whole partitions; a day with many flights is split over several tasks."""
+    (df.select(*silver_columns(contract)).hint("rebalance", *PARTITIONS)
      .write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITIONS).parquet(path))
 
 
-def _partition_filter(parts: list) -> Column:
-    by_month: dict = {}
-    for m, d in parts:
-        by_month.setdefault(m, []).append(d)
-    cond = F.lit(False)
-    for m, days in by_month.items():
-        known = [d for d in days if d is not None]
-        c = F.col("day_of_month").isin(known) if known else F.lit(False)
-        if any(d is None for d in days):
-            c = c | F.col("day_of_month").isNull()
-        cond = cond | ((F.col("month") == m) & c)
-    return cond
-
-
 def upsert(spark: SparkSession, path: str, updates: DataFrame, contract: Contract = DEFAULT_CONTRACT,
            refreshed_at: Column | None = None) -> None:
     """Merge accepted typed rows into the Silver table at ``path``.
@@ -80,21 +64,9 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, contract: Contrac
         write_silver(incoming, path, contract)
         return
     shared_root(spark)
-    touched = incoming.select(*PARTITIONS).distinct()
-    n = touched.count()
-    current = read_silver(spark, path, contract)
-    if n == 0:
-        return
-    if n <= MAX_LISTED_PARTITIONS:
-        parts = [(r.month, r.day_of_month) for r in touched.collect()]
-        current = current.where(_partition_filter(parts))
+    touched = incoming.select(*[F.col(c).alias(f"new_{c}") for c in PARTITIONS]).distinct()
+    same = [F.col(c).eqNullSafe(F.col(f"new_{c}")) for c in PARTITIONS]
+    current = read_silver(spark, path, contract).join(touched, same, "left_semi")
     merged = dedup_latest(current.unionByName(incoming), contract.key_columns).checkpoint(eager=True)
     write_silver(merged, path, contract)
 
-
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).parquet(path)
-
-
-def run_path(base: str, *names: str) -> str:
-    return os.path.join(base, *names)

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlake.contract import Contract, DEFAULT_CONTRACT, contract_from_table
+from flightlake.contract import Contract, contract_from_table
 
 ENVELOPE_SCHEMA = ("partition_id int, event_offset bigint, enqueued_time timestamp, "
                    "event_key string, event_body string")
@@ -21,8 +21,5 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_contract(spark: SparkSession, root: str) -> Contract:
-    """The contract from ``contract_fields`` in ``root``, else the published default."""
-    path = table_path(root, "contract_fields")
-    if os.path.exists(path) or "://" in path:
-        return contract_from_table(spark.read.parquet(path))
-    return DEFAULT_CONTRACT
+    """The contract from ``contract_fields`` in ``root``."""
+    return contract_from_table(read_table(spark, root, "contract_fields"))

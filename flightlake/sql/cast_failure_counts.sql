@@ -5,7 +5,7 @@ WITH vals AS (
     WHERE c.data_type = 'int' AND NOT r.is_corrupt
 )
 SELECT wire_field, bad_value, count(*)::BIGINT AS rows FROM vals
-WHERE bad_value IS NOT NULL AND trim(bad_value) <> ''
+WHERE bad_value IS NOT NULL AND bad_value <> ''
   AND (NOT regexp_full_match(trim(bad_value), '[+-]?[0-9]+(\.0+)?')
        OR TRY_CAST(regexp_extract(trim(bad_value), '^[+-]?[0-9]+') AS INTEGER) IS NULL)
 GROUP BY 1, 2

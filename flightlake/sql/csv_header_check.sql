@@ -1,7 +1,7 @@
 -- Each CSV file's header against the 32 contract flight fields, and its record count.
 WITH h AS (
     SELECT file_name,
-           list_transform(regexp_extract_all(regexp_replace(line_text, '\r$', ''), '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+           list_transform(regexp_extract_all(',' || regexp_replace(line_text, '\r$', ''), ',("(?:[^"]|"")*"|[^,]*)', 1),
                           lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
                                          THEN replace(x[2:-2], '""', '"') ELSE x END) AS hdr
     FROM ontime_csv WHERE byte_offset = 0

@@ -3,7 +3,7 @@ WITH n AS (
     SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY byte_offset) AS row_num FROM ontime_csv
 ), c AS (
     SELECT file_name, row_num,
-           list_transform(regexp_extract_all(regexp_replace(line_text, '\r$', ''), '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+           list_transform(regexp_extract_all(',' || regexp_replace(line_text, '\r$', ''), ',("(?:[^"]|"")*"|[^,]*)', 1),
                           lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
                                          THEN replace(x[2:-2], '""', '"') ELSE x END) AS cells
     FROM n

@@ -14,7 +14,7 @@ vals AS (
 ),
 retyped AS (
     SELECT field, 'retyped' AS kind, count(*) AS rows FROM vals
-    WHERE v IS NOT NULL AND trim(v) <> '' AND NOT regexp_full_match(trim(v), '[+-]?[0-9]+(\.0+)?')
+    WHERE v IS NOT NULL AND v <> '' AND NOT regexp_full_match(trim(v), '[+-]?[0-9]+(\.0+)?')
        OR (v IS NOT NULL AND regexp_full_match(trim(v), '[+-]?[0-9]+(\.0+)?')
            AND TRY_CAST(regexp_extract(trim(v), '^[+-]?[0-9]+') AS INTEGER) IS NULL)
     GROUP BY field

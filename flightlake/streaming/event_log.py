@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 from flightlake.sources.tables import ENVELOPE_SCHEMA
 
 
-def read_log_files(spark: SparkSession, path: str, file_glob: str | None = None,
+def read_log_files(spark: SparkSession, path: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file-backed log: every new Parquet file under ``path`` is new deliveries."""
+    """A file-backed log: ``path`` is one Parquet file, or a folder whose new files are new deliveries."""
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    path = path.rstrip("/")
+    # Spark takes a plain path for a folder; a pattern for this one name fits a file as well.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def read_log_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,

@@ -84,8 +84,3 @@ def start_silver_merge(spark: SparkSession, valid_stream: DataFrame, silver_path
          .foreachBatch(lambda df, bid: merge_batch(df, bid, silver_path, rejects_path, contract))
          .option("checkpointLocation", checkpoint))
     return _trigger(w, available_now).start()
-
-
-def read_valid_stream(spark: SparkSession, valid_path: str, contract: Contract = DEFAULT_CONTRACT,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    return read_raw_stream(spark, valid_path, contract, max_files_per_trigger)

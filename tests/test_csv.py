@@ -1,5 +1,6 @@
 """CSV line parsing: numbering across blocks, quoting rules, and the publish round trip."""
 
+import csv
 import os
 
 from pyspark.sql import functions as F
@@ -51,3 +52,17 @@ def test_oversize_records_are_skipped(spark):
     ok, skipped = ontime_csv.split_unsendable(df, max_bytes=10)
     assert [r.row_num for r in ok.collect()] == [1]
     assert [r.row_num for r in skipped.collect()] == [2]
+
+
+def test_cells_match_the_csv_module(spark):
+    # Made-up lines: blank first cells, long quoted cells, many doubled quotes.
+    lines = [",a,b", ",,", '"",x', 'a,"' + "long, " * 40_000 + '",b', '"' + '""' * 20_000 + '",end', 'x,"y"']
+    df = spark.createDataFrame([(line,) for line in lines], "line_text string")
+    got = [r.c for r in df.select(ontime_csv.split_cells(F.col("line_text")).alias("c")).collect()]
+    csv.field_size_limit(10 ** 7)
+    assert got == [next(csv.reader([line])) for line in lines]
+
+
+def test_repeated_header_name(spark):
+    df = spark.createDataFrame([("f", 0, "A,A,B"), ("f", 9, "1,2,3")], "file_name string, byte_offset long, line_text string")
+    assert ontime_csv.encode_events(df).first().body == '{"A":"1","B":"3","_row_num":2}'

@@ -10,6 +10,7 @@ from flightlake.plans.flights import FlightInputs, merged_silver, raw_events
 from flightlake.plans.refresh import LayerPaths
 from flightlake.operators import bronze, silver
 from flightlake.session import run_folder
+from flightlake.sources.tables import table_path
 from tests.oracle import rows
 
 RUN_TIME = {"ingest_ts", "refreshed_at"}
@@ -75,7 +76,7 @@ def test_refresh_layers_counts_and_noop_rerun(spark, root):
     inp = FlightInputs.load(spark, root)
     paths = LayerPaths(run_folder(spark, "test-refresh"))
     first = {r.layer: (r.rows, r.ok) for r in
-             refresh.refresh_layers(spark, root, inp.silver, paths, jobs.LOG_FILE, inp.contract, 0.01).collect()}
+             refresh.refresh_layers(spark, table_path(root, "flight_events"), inp.silver, paths, inp.contract, 0.01).collect()}
     raw = raw_events(inp)
     n_valid = bronze.valid_rows(raw, inp.contract).count()
     assert first["events_raw"][0] == inp.log.count()
@@ -83,7 +84,7 @@ def test_refresh_layers_counts_and_noop_rerun(spark, root):
     assert first["events_bronze_valid"][0] == n_valid
     assert first["silver"][0] == merged_silver(inp).count() == first["fact_flights"][0]
     second = {r.layer: (r.rows, r.ok) for r in
-              refresh.refresh_layers(spark, root, inp.silver, paths, jobs.LOG_FILE, inp.contract, 0.01).collect()}
+              refresh.refresh_layers(spark, table_path(root, "flight_events"), inp.silver, paths, inp.contract, 0.01).collect()}
     assert {k: v[0] for k, v in second.items()} == {k: v[0] for k, v in first.items()}
 
 
@@ -93,3 +94,23 @@ def test_backfill_replays_only_the_range(spark, root):
                            & (F.col("enqueued_time") < F.lit("2024-03-01").cast("timestamp")))
     expected = merged_silver(FlightInputs(window, inp.silver, inp.contract))
     assert _stable(jobs.run_backfill_silver(spark, root)) == _stable(expected)
+
+
+def test_blocked_deliveries_stay_out_of_silver(spark, root, tmp_path):
+    """A failed gate holds on a rerun, and later clean deliveries don't carry the blocked ones in."""
+    inp = FlightInputs.load(spark, root)
+    log = str(tmp_path / "log")
+    inp.log.repartition(3).write.parquet(log)
+    paths = LayerPaths(run_folder(spark, "test-gate"))
+
+    def run(share):
+        return {r.layer: (r.rows, r.ok) for r in refresh.refresh_layers(spark, log, inp.silver, paths, inp.contract, share).collect()}
+
+    first = run(0.0)
+    assert first["silver"] == (inp.silver.count(), False) and first["fact_flights"] == (0, False)
+    assert run(0.0) == first
+    clean = inp.log.where("event_body like '%MONTH%'").limit(1).withColumn("event_offset", F.lit(10 ** 9).cast("long"))
+    clean.write.mode("append").parquet(log)
+    later = run(0.0)
+    assert later["silver"] == first["silver"] and later["events_raw"][0] == first["events_raw"][0] + 1
+    assert run(0.01)["silver"][0] == merged_silver(inp).count()
