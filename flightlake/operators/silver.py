@@ -79,21 +79,6 @@ def silver_columns(contract: Contract = DEFAULT_CONTRACT) -> list[str]:
                                "ingest_ts", "refreshed_at"]
 
 
-def promote_field(existing: DataFrame, updates: DataFrame, field: Field,
-                  contract: Contract = DEFAULT_CONTRACT, refreshed_at: Column | None = None) -> DataFrame:
-    """Upsert with one more contract column (such as YEAR) added to Silver.
-
-    Existing rows get NULL for it and are otherwise unchanged; winners taken
-    from ``updates`` (typed with the extended contract) carry its value.
-    """
-    extended = contract.with_field(field)
-    widened = existing.withColumn(field.column, F.lit(None).cast("int" if field.dtype == "int" else "string"))
-    cols = widened.columns
-    ts = refreshed_at if refreshed_at is not None else F.current_timestamp()
-    incoming = updates.withColumn("refreshed_at", ts).select(*cols)
-    return dedup_latest(widened.unionByName(incoming), extended.key_columns)
-
-
 def repair_renamed(raw: DataFrame, old: str = "ORIGIN", new: str = "ORIGIN_CODE") -> DataFrame:
     """Read a renamed field back under its contract name.
 

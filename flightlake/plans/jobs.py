@@ -72,11 +72,25 @@ def _inputs(spark, root) -> FlightInputs:
     return FlightInputs.load(spark, root)
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_validate_bronze(spark, root):
-    """Validation verdict per delivery (lineage, is_valid, reason, time)."""
-    inp = _inputs(spark, root)
-    v = bronze.validate(raw_events(inp), inp.contract)
-    return v.select("eh_partition_id", "eh_offset", "is_valid", "quarantine_reason", "quarantine_ts")
+    """Split the deliveries into a valid and a quarantine table; returns every delivery's verdict.
+
+    The passes and failures of each expectation are written beside the two tables.
+    """
+    inp, paths = _inputs(spark, root), _lake(spark, "validate_bronze")
+    raw = raw_events(inp)
+    valid = _stored(bronze.valid_rows(raw, inp.contract), paths.table("events_bronze_valid"))
+    held = _stored(bronze.quarantine(raw, inp.contract), paths.table("events_quarantine"))
+    judged = valid.select("*", F.lit(True).alias("is_valid")).unionByName(
+        held.withColumn("is_valid", F.lit(False)), allowMissingColumns=True)
+    _stored(bronze.expectation_metrics(judged, inp.contract), paths.table("expectation_metrics"))
+    return judged.select("eh_partition_id", "eh_offset", "is_valid", "quarantine_reason", "quarantine_ts")
 
 
 def run_expectation_metrics(spark, root):
@@ -98,9 +112,10 @@ def run_quarantine_reason_codes(spark, root):
 
 
 def run_silver_rejects(spark, root):
-    inp = _inputs(spark, root)
-    return silver.rejects(typed_valid(inp), inp.contract).select(
-        "eh_partition_id", "eh_offset", "missing_fields")
+    """Write valid deliveries that fail typing to ``silver_rejects``; returns what each one lacks."""
+    inp, paths = _inputs(spark, root), _lake(spark, "silver_rejects")
+    rejects = _stored(silver.rejects(typed_valid(inp), inp.contract), paths.table("silver_rejects"))
+    return rejects.select("eh_partition_id", "eh_offset", "missing_fields")
 
 
 def run_day_of_month_check(spark, root):
@@ -252,18 +267,18 @@ def run_csv_header_check(spark, root):
     return ontime_csv.header_check(_lines(spark, root), read_contract(spark, root))
 
 
-def run_publish_csv_events(spark, root, max_bytes: int = 1_000_000):
-    """Publish CSV records as JSON events into a fresh log folder; returns the published rows.
+def run_publish_csv_events(spark, root, max_bytes: int = 1_000_000, log_folder: str | None = None):
+    """Append CSV records as JSON events to ``log_folder`` (default: a new one); returns them.
 
-    Oversize records are left out; their file and row are written beside the
-    log as ``skipped`` so the count and rows can be reported.
+    Oversize records are left out: their files, rows and sizes go to the run's ``skipped``
+    table, and their number by file to ``skipped_counts``.
     """
     base = run_folder(spark, "publish_csv_events")
     events = ontime_csv.encode_events(_lines(spark, root)).checkpoint(eager=True)
     ok, skipped = ontime_csv.split_unsendable(events, max_bytes)
-    ontime_csv.to_envelope(ok).write.mode("append").parquet(os.path.join(base, "event_log"))
-    skipped.select("file_name", "row_num", "body_bytes").write.mode("overwrite").parquet(
-        os.path.join(base, "skipped"))
+    ontime_csv.append_to_log(ok, log_folder or os.path.join(base, "event_log"))
+    left_out = _stored(skipped.select("file_name", "row_num", "body_bytes"), os.path.join(base, "skipped"))
+    _stored(left_out.groupBy("file_name").agg(F.count(F.lit(1)).alias("skipped")), os.path.join(base, "skipped_counts"))
     return ok
 
 
@@ -307,13 +322,19 @@ def run_merge_batch_metrics(spark, root):
 YEAR_FIELD = Field("YEAR", "year", "int")
 
 
-def run_promote_new_field(spark, root):
-    """Silver keys with the promoted ``year`` column of their winning version."""
-    inp = _inputs(spark, root)
+def run_promote_new_field(spark, root, with_gold: bool = False):
+    """Add ``year`` to the stored Silver table by merging deliveries under the wider contract.
+
+    Files written before lack the column and read as NULL, so history needs no rewrite.
+    Gold is rebuilt only on request.  Returns the Silver keys with their ``year``.
+    """
+    inp, paths = _seeded(spark, root, "promote_new_field")
     extended = inp.contract.with_field(YEAR_FIELD)
-    raw = bronze.parse_events(inp.log, extended)
-    typed = silver.accepted(silver.apply_contract(bronze.valid_rows(raw, extended), extended), extended)
-    merged = silver.promote_field(inp.silver, typed, YEAR_FIELD, inp.contract)
+    wider = FlightInputs(inp.log, inp.silver, extended)
+    silver_table.upsert(spark, paths.table("silver"), accepted_deliveries(wider), extended)
+    merged = silver_table.read_silver(spark, paths.table("silver"), extended)
+    if with_gold:
+        refresh.refresh_gold(spark, merged, paths, extended)
     return merged.select(*inp.contract.key_columns, "year")
 
 
@@ -321,7 +342,9 @@ def run_repair_renamed_field(spark, root):
     """Recover ORIGIN_CODE deliveries into a copy of Silver; records what was recovered."""
     inp, paths = _seeded(spark, root, "repair_renamed_field")
     raw = silver.repair_renamed(raw_events(inp))
-    raw.where("repaired").select("eh_partition_id", "eh_offset").write.parquet(paths.table("recovered"))
+    repaired = silver.apply_contract(bronze.valid_rows(raw.where("repaired"), inp.contract), inp.contract)
+    (silver.accepted(repaired, inp.contract).select("eh_partition_id", "eh_offset")
+     .write.parquet(paths.table("recovered")))
     typed = silver.apply_contract(bronze.valid_rows(raw, inp.contract), inp.contract)
     silver_table.upsert(spark, paths.table("silver"), silver.accepted(typed, inp.contract), inp.contract)
     out = silver_table.read_silver(spark, paths.table("silver"), inp.contract)

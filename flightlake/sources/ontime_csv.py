@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlake.contract import Contract, DEFAULT_CONTRACT
+from flightlake.sources.silver_table import exists
+from flightlake.sources.tables import ENVELOPE_SCHEMA
 
 # One cell after its comma: a quoted value (doubled quotes inside) or a run of non-commas.
 # Possessive repeats keep long cells from exhausting the matcher's stack.
@@ -96,16 +98,25 @@ def split_unsendable(events: DataFrame, max_bytes: int = 1_000_000) -> tuple[Dat
     return events.where(fits), events.where(~fits)
 
 
-def to_envelope(events: DataFrame, partitions: int = 4) -> DataFrame:
-    """Keyless log envelopes: partition by hash, unique offsets, the send time."""
+def to_envelope(events: DataFrame, first_offset: int = 0, partitions: int = 4) -> DataFrame:
+    """Keyless log envelopes: partition by hash, unique offsets from ``first_offset``, the send time."""
     return events.select(
         F.pmod(F.xxhash64("file_name", "row_num"), F.lit(partitions)).cast("int").alias("partition_id"),
-        F.monotonically_increasing_id().alias("event_offset"),
+        (F.monotonically_increasing_id() + first_offset).alias("event_offset"),
         F.current_timestamp().alias("enqueued_time"),
         F.lit(None).cast("string").alias("event_key"),
         F.col("body").alias("event_body"))
 
 
+def append_to_log(events: DataFrame, log_folder: str) -> None:
+    """Appends events to a log folder, with offsets above all those in it; one publisher at a time."""
+    spark = events.sparkSession
+    last = None
+    if exists(spark, log_folder):
+        last = spark.read.schema(ENVELOPE_SCHEMA).parquet(log_folder).agg(F.max("event_offset")).first()[0]
+    to_envelope(events, 0 if last is None else last + 1).write.mode("append").parquet(log_folder)
+
+
 def header_check(lines: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
     """Per file: contract fields missing from the header, extra names, order, record count."""
     wanted = F.array(*[F.lit(f.wire) for f in contract.flight_fields])
