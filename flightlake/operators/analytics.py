@@ -98,31 +98,26 @@ def route_cancellation_rates(fact: DataFrame, min_flights: int = 20, n: int = 10
                     hundredths_to_double("_h").alias("cancellation_rate_pct")))
 
 
-def top_routes(fact: DataFrame, n: int = 3) -> DataFrame:
-    """The ``n`` routes with the most flights (ties by route), as origin/dest pairs."""
-    return (fact.groupBy("origin_code", "dest_code").agg(F.count(F.lit(1)).alias("_c"))
-            .orderBy(F.col("_c").desc(), route().asc_nulls_first()).limit(n)
-            .select("origin_code", "dest_code"))
-
-
-def cumulative_cancellations(fact: DataFrame, routes: list[str] | None = None) -> DataFrame:
+def cumulative_cancellations(fact: DataFrame, routes: list[str] | None = None, n: int = 3) -> DataFrame:
     """Daily flights and cancellations with running totals per chosen route.
 
-    Without ``routes`` the three busiest routes are used; that list has at
-    most three rows, so it is broadcast.  Given routes are also filtered on
-    their codes so the scan can skip data.
+    Without ``routes`` the ``n`` busiest ones are used.  Given routes are filtered on their
+    codes so the scan can skip data.  Flights are summed by route and day once; a route's
+    days, 32 at most, then travel together while the busiest are picked.
     """
     if routes:
-        pairs = [r.split("-", 1) for r in routes]
         cond = F.lit(False)
-        for o, d in pairs:
+        for o, d in (r.split("-", 1) for r in routes):
             cond = cond | ((F.col("origin_code") == o) & (F.col("dest_code") == d))
-        chosen = fact.where(cond)
-    else:
-        chosen = fact.join(F.broadcast(top_routes(fact, 3)), ["origin_code", "dest_code"], "left_semi")
-    daily = (chosen.groupBy(route().alias("route"), "day_of_month")
+        fact = fact.where(cond)
+    daily = (fact.groupBy(route().alias("route"), "day_of_month")
              .agg(F.count(F.lit(1)).alias("daily_flights"),
                   F.count_if(F.col("cancelled") == 1).alias("daily_cancelled")))
+    if not routes:
+        daily = (daily.where("route is not null").groupBy("route")
+                 .agg(F.sum("daily_flights").alias("_all"),
+                      F.collect_list(F.struct("day_of_month", "daily_flights", "daily_cancelled")).alias("days"))
+                 .orderBy(F.col("_all").desc(), "route").limit(n).select("route", F.inline("days")))
     w = (Window.partitionBy("route").orderBy(F.col("day_of_month").asc_nulls_first())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     out = (daily.withColumn("cumulative_flights", F.sum("daily_flights").over(w))
@@ -218,19 +213,17 @@ def steady_route_delay_change(fact: DataFrame, min_daily_flights: int = 5, n: in
 def calendar_delay_change(fact: DataFrame, year: int = 2024) -> DataFrame:
     """Day-over-day change against the true previous calendar date.
 
-    Each route-date is matched with the same route's previous date by an
-    equi-join on (route, date - 1) of the per-day aggregate.
+    A route's previous flown date counts only if it is the day before.
     """
     d = calendar_date(F.lit(year), F.col("month"), F.col("day_of_month"))
     days = (fact.where(flown() & _delay().isNotNull())
             .select(route().alias("route"), d.alias("flight_date"), "dep_delay_minutes")
             .where(F.col("flight_date").isNotNull())
             .groupBy("route", "flight_date").agg(*_mean_parts(_delay()))
-            .withColumn("_h", round_hundredths("d_sum", "d_n"))
-            .select("route", "flight_date", "_h"))
-    prev = days.select("route", F.date_add("flight_date", 1).alias("flight_date"),
-                       F.col("_h").alias("_prev"))
-    j = days.join(prev, ["route", "flight_date"], "inner")
+            .withColumn("_h", round_hundredths("d_sum", "d_n")))
+    w = Window.partitionBy("route").orderBy("flight_date")
+    j = (days.withColumn("_prev", F.lag("_h").over(w)).withColumn("_date", F.lag("flight_date").over(w))
+         .where(F.col("_date") == F.date_sub("flight_date", 1)))
     return j.select("route", "flight_date",
                     hundredths_to_double("_h").alias("avg_delay_today"),
                     hundredths_to_double("_prev").alias("avg_delay_yesterday"),

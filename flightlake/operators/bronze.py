@@ -19,11 +19,32 @@ QUARANTINE_REASON = "Failed bronze validation: null MONTH, ORIGIN, or DEST"
 _OBJ = "_body_map"
 
 
+def _skipped(depth: int) -> str:
+    """Pattern of a JSON string, or of an object or array with up to ``depth`` levels."""
+    text = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+    return text if not depth else rf'(?:{text}|[\[{{][^"\[\]{{}}]*+(?:{_skipped(depth - 1)}[^"\[\]{{}}]*+)*+[\]}}])'
+
+
+#: A number of the outermost object, after all that stands between it and the one before.
+_NUMBER = (r'((?:^\s*+\{|(?!^)\G)[^"\[{0-9-]*+(?:' + _skipped(3) + r'[^"\[{0-9-]*+)*+)'
+           r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?=\s*+[,}])')
+#: Numbers that would be spelled anew: those with a fraction or exponent, and minus zero.
+_RESPELLED = r":\s*+(?:-0|-?+[0-9]++[.eE])"
+
+
 def body_map(body: Column) -> Column:
     """The top-level object of a JSON body as map<string,string>; NULL when the
-    body is NULL, malformed or not an object.  Numbers keep their JSON spelling
-    and nested values their JSON text."""
-    return F.from_json(body, "map<string,string>", {"allowSingleQuotes": "false"})
+    body is NULL, malformed, not an object or more than one object.
+
+    Nested values keep their JSON text and numbers their JSON spelling.  The parser
+    would turn 2.50 into 2.5, so such numbers are quoted before; those that follow a value
+    nested more than three levels deep are not.
+    """
+    exact = F.when(F.rlike(body, F.lit(_RESPELLED)), F.regexp_replace(body, _NUMBER, '$1"$2"')).otherwise(body)
+    # as one element of an array, followed by another, text after the object is an error or a third element
+    parsed = F.from_json(F.concat(F.lit("["), exact, F.lit(",null]")), "array<map<string,string>>",
+                         {"allowSingleQuotes": "false"})
+    return F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 2, found[0]))[0]
 
 
 def parse_events(envelope: DataFrame, contract: Contract = DEFAULT_CONTRACT,

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from flightlake.plans import refresh
 from flightlake.plans.refresh import LayerPaths
-from flightlake.session import ensure_utc, run_folder
+from flightlake.session import ensure_utc, run_folder, shared_root
 from flightlake.sources import silver_table
 from flightlake.sources import ontime_csv
 from flightlake.sources.tables import read_contract, read_table, table_path
@@ -192,35 +192,39 @@ def _log(root: str) -> str:
     return table_path(root, "flight_events")
 
 
-def _lake(spark, job: str) -> LayerPaths:
-    return LayerPaths(run_folder(spark, job))
+def _lake(spark, job: str, lake: str | None = None) -> LayerPaths:
+    """The lakehouse folder ``lake``, whose tables and checkpoints go on; by default a new one."""
+    shared_root(spark)
+    return LayerPaths(lake or run_folder(spark, job))
 
 
-def run_ingest_bronze(spark, root):
-    """Stream the log into a fresh ``events_raw`` and return the table."""
+def run_ingest_bronze(spark, root, lake: str | None = None):
+    """Stream what the log holds beyond the checkpoint into ``events_raw`` and return the table."""
     inp = _inputs(spark, root)
-    return refresh.ingest_bronze(spark, _log(root), _lake(spark, "ingest_bronze"), inp.contract)
+    return refresh.ingest_bronze(spark, _log(root), _lake(spark, "ingest_bronze", lake), inp.contract)
 
 
-def _seeded(spark, root, job: str):
+def _seeded(spark, root, job: str, lake: str | None = None):
+    """The inputs, and a lakehouse whose Silver starts from ``silver_flights`` if it has none."""
     inp = _inputs(spark, root)
-    paths = _lake(spark, job)
+    paths = _lake(spark, job, lake)
     refresh.seed_silver(spark, inp.silver, paths, inp.contract)
     return inp, paths
 
 
-def run_merge_silver(spark, root):
-    """Upsert every accepted delivery into a Silver table seeded from ``silver_flights``."""
-    inp, paths = _seeded(spark, root, "merge_silver")
+def run_merge_silver(spark, root, lake: str | None = None):
+    """Upsert every accepted delivery into the lakehouse's Silver table."""
+    inp, paths = _seeded(spark, root, "merge_silver", lake)
     typed = typed_valid(inp)
     silver.rejects(typed, inp.contract).write.mode("overwrite").parquet(paths.table("silver_rejects"))
     silver_table.upsert(spark, paths.table("silver"), silver.accepted(typed, inp.contract), inp.contract)
     return silver_table.read_silver(spark, paths.table("silver"), inp.contract)
 
 
-def run_backfill_silver(spark, root, start="2024-02-01 00:00:00", end="2024-03-01 00:00:00"):
+def run_backfill_silver(spark, root, start="2024-02-01 00:00:00", end="2024-03-01 00:00:00",
+                        lake: str | None = None):
     """Replay deliveries enqueued in [start, end) into Silver through validation, typing and merge."""
-    inp, paths = _seeded(spark, root, "backfill_silver")
+    inp, paths = _seeded(spark, root, "backfill_silver", lake)
     window = inp.log.where((F.col("enqueued_time") >= F.lit(start).cast("timestamp"))
                            & (F.col("enqueued_time") < F.lit(end).cast("timestamp")))
     replay_inp = FlightInputs(window, inp.silver, inp.contract)
@@ -228,9 +232,9 @@ def run_backfill_silver(spark, root, start="2024-02-01 00:00:00", end="2024-03-0
     return silver_table.read_silver(spark, paths.table("silver"), inp.contract)
 
 
-def run_stream_silver_merge(spark, root):
+def run_stream_silver_merge(spark, root, lake: str | None = None):
     """Log -> validation -> per-micro-batch Silver upsert, as one streaming chain."""
-    inp, paths = _seeded(spark, root, "stream_silver_merge")
+    inp, paths = _seeded(spark, root, "stream_silver_merge", lake)
     log = event_log.read_log_files(spark, _log(root))
     valid = bronze.valid_rows(bronze.parse_events(log, inp.contract), inp.contract)
     q = layers.start_silver_merge(spark, valid, paths.table("silver"), paths.table("silver_rejects"),
@@ -245,10 +249,10 @@ def run_refresh_gold(spark, root):
     return refresh.refresh_gold(spark, merged_silver(inp), _lake(spark, "refresh_gold"), inp.contract)
 
 
-def run_refresh_layers(spark, root):
-    """The whole refresh into a fresh lakehouse; one row count per layer."""
+def run_refresh_layers(spark, root, lake: str | None = None):
+    """The whole refresh of a lakehouse; one row count per layer."""
     inp = _inputs(spark, root)
-    return refresh.refresh_layers(spark, _log(root), inp.silver, _lake(spark, "refresh_layers"),
+    return refresh.refresh_layers(spark, _log(root), inp.silver, _lake(spark, "refresh_layers", lake),
                                   inp.contract, max_share=0.01)
 
 

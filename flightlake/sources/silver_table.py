@@ -2,22 +2,21 @@
 
 Both partition columns are part of the business key, so a flight never moves
 between partitions and an upsert only has to rewrite the partitions its
-updates touch.  Without a transactional table format, the upsert reads the
-touched partitions, merges, materialises the result with a reliable
-checkpoint (cutting the lineage back to the files about to be replaced) and
-writes it back with dynamic partition overwrite.
+updates touch.  Parquet has no transactions, so the merged partitions are
+first written whole to a commit folder beside the table and then copied over
+the old ones.  A run that stops in between leaves its commit folder, and the
+next upsert copies it again before anything else.  One writer at a time.
 """
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.contract import Contract, DEFAULT_CONTRACT
-from flightlake.operators.silver import dedup_latest, silver_columns
-from flightlake.session import shared_root
+from flightlake.operators.silver import VERSION_ORDER, dedup_latest, silver_columns
 
 PARTITIONS = ["month", "day_of_month"]
 
@@ -30,10 +29,14 @@ def silver_schema(contract: Contract = DEFAULT_CONTRACT) -> str:
     return ", ".join(cols)
 
 
+def _located(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path``, and the path as it takes it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = _located(spark, path)
     return fs.exists(p)
 
 
@@ -50,12 +53,33 @@ def write_silver(df: DataFrame, path: str, contract: Contract = DEFAULT_CONTRACT
      .partitionBy(*PARTITIONS).parquet(path))
 
 
+def _commits(path: str) -> str:
+    return path.rstrip("/") + "_commits"
+
+
+def apply_commit(spark: SparkSession, path: str, commit: str, contract: Contract = DEFAULT_CONTRACT) -> None:
+    """Copies a whole commit folder over the partitions it holds, then marks it as applied."""
+    write_silver(spark.read.schema(silver_schema(contract)).parquet(commit), path, contract)
+    fs, marker = _located(spark, f"{commit}/_APPLIED")
+    fs.create(marker).close()
+
+
+def finish_commits(spark: SparkSession, path: str, contract: Contract = DEFAULT_CONTRACT) -> None:
+    """Applies the commit that an interrupted run wrote but did not copy to the end, if there is one."""
+    fs, folder = _located(spark, _commits(path))
+    for status in fs.listStatus(folder) if fs.exists(folder) else []:
+        commit = status.getPath().toString()
+        if exists(spark, f"{commit}/_SUCCESS") and not exists(spark, f"{commit}/_APPLIED"):
+            apply_commit(spark, path, commit, contract)
+
+
 def upsert(spark: SparkSession, path: str, updates: DataFrame, contract: Contract = DEFAULT_CONTRACT,
            refreshed_at: Column | None = None) -> None:
     """Merge accepted typed rows into the Silver table at ``path``.
 
     New keys are inserted, older versions replaced, everything else is left
-    as it is.  Re-running with the same updates rewrites the same rows.
+    as it is.  A stored row stays if the update is the same version, so a
+    replay finds nothing newer and writes nothing.
     """
     ts = refreshed_at if refreshed_at is not None else F.current_timestamp()
     incoming = dedup_latest(updates.withColumn("refreshed_at", ts).select(*silver_columns(contract)),
@@ -63,10 +87,18 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, contract: Contrac
     if not exists(spark, path):
         write_silver(incoming, path, contract)
         return
-    shared_root(spark)
-    touched = incoming.select(*[F.col(c).alias(f"new_{c}") for c in PARTITIONS]).distinct()
+    finish_commits(spark, path, contract)
+    current = read_silver(spark, path, contract)
+    stored = current.select(F.struct(*contract.key_columns).alias("stored_key"),
+                            F.struct(*VERSION_ORDER).alias("stored_version"))
+    newer = (incoming.join(stored, F.struct(*contract.key_columns) == F.col("stored_key"), "left")
+             .where(F.col("stored_key").isNull() | (F.struct(*VERSION_ORDER) > F.col("stored_version")))
+             .select(*incoming.columns).checkpoint())
+    if newer.isEmpty():
+        return
+    touched = newer.select(*[F.col(c).alias(f"new_{c}") for c in PARTITIONS]).distinct()
     same = [F.col(c).eqNullSafe(F.col(f"new_{c}")) for c in PARTITIONS]
-    current = read_silver(spark, path, contract).join(touched, same, "left_semi")
-    merged = dedup_latest(current.unionByName(incoming), contract.key_columns).checkpoint(eager=True)
-    write_silver(merged, path, contract)
-
+    commit = f"{_commits(path)}/{uuid.uuid4().hex}"
+    (dedup_latest(current.join(touched, same, "left_semi").unionByName(newer), contract.key_columns)
+     .write.parquet(commit))
+    apply_commit(spark, path, commit, contract)

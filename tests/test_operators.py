@@ -141,3 +141,18 @@ def test_model_learns_a_planted_signal(spark):
     assert auc > 0.95
     assert scores.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
     assert scores.count() == 600
+
+
+def test_json_bodies_keep_number_spelling_and_reject_text_after_the_object(spark):
+    """Bodies made up for the test, some deliberately malformed."""
+    cases = {
+        '{"a":2.50,"b":"at 1.50, then","c":1e2,"d":-0,"e":3}':
+            {"a": "2.50", "b": "at 1.50, then", "c": "1e2", "d": "-0", "e": "3"},
+        '{"n":{"x":[1,"}"]},"z":2.50}': {"n": '{"x":[1,"}"]}', "z": "2.50"},
+        ' {"a" : null, "b" : 7.0} ': {"a": None, "b": "7.0"},
+        '{}': {}, '{"a":1} x': None, '{"a":1},{"a":2}': None, "{'a':'1'}": None, '{"a":01.5}': None,
+        '[{"a":1}]': None, '5': None, '': None,
+    }
+    df = spark.createDataFrame([(b,) for b in cases], "body string")
+    got = {r.body: r.m for r in df.select("body", bronze.body_map(F.col("body")).alias("m")).collect()}
+    assert got == cases

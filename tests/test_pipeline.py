@@ -1,6 +1,8 @@
 """The table-writing pipeline agrees with the lazy batch chain, and reruns are no-ops."""
 
+import glob
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from flightlake.plans.flights import FlightInputs, merged_silver, raw_events
 from flightlake.plans.refresh import LayerPaths
 from flightlake.operators import bronze, silver
 from flightlake.session import run_folder
+from flightlake.sources import silver_table
 from flightlake.sources.tables import table_path
 from tests.oracle import rows
 
@@ -114,3 +117,41 @@ def test_blocked_deliveries_stay_out_of_silver(spark, root, tmp_path):
     later = run(0.0)
     assert later["silver"] == first["silver"] and later["events_raw"][0] == first["events_raw"][0] + 1
     assert run(0.01)["silver"][0] == merged_silver(inp).count()
+
+
+def test_replay_writes_nothing(spark, root, tmp_path):
+    lake = str(tmp_path / "lake")
+    first = _stable(jobs.run_merge_silver(spark, root, lake=lake))
+    files = sorted(glob.glob(f"{lake}/tables/silver/**/*.parquet", recursive=True))
+    assert _stable(jobs.run_merge_silver(spark, root, lake=lake)) == first
+    assert sorted(glob.glob(f"{lake}/tables/silver/**/*.parquet", recursive=True)) == files
+
+
+def test_interrupted_upsert_loses_no_row(spark, root, tmp_path, monkeypatch):
+    """The run stops after an old partition is gone and before the new one is there."""
+    inp = FlightInputs.load(spark, root)
+    lake = str(tmp_path / "lake")
+    refresh.seed_silver(spark, inp.silver, LayerPaths(lake), inp.contract)
+
+    def stop(*args):
+        shutil.rmtree(glob.glob(f"{lake}/tables/silver/month=*/day_of_month=*")[0])
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(silver_table, "apply_commit", stop)
+        with pytest.raises(OSError):
+            jobs.run_merge_silver(spark, root, lake=lake)
+    assert _stable(jobs.run_merge_silver(spark, root, lake=lake)) == _stable(merged_silver(inp))
+
+
+def test_second_ingest_into_a_lakehouse_resumes_its_checkpoint(spark, root, tmp_path):
+    inp = FlightInputs.load(spark, root)
+    data, lake = tmp_path / "data", str(tmp_path / "lake")
+    inp.log.where("event_offset % 2 = 0").write.parquet(str(data / "flight_events.parquet"))
+    for name in ("silver_flights", "contract_fields"):
+        spark.read.parquet(table_path(root, name)).write.parquet(str(data / f"{name}.parquet"))
+    half = jobs.run_ingest_bronze(spark, str(data), lake=lake).count()
+    inp.log.where("event_offset % 2 = 1").write.mode("append").parquet(str(data / "flight_events.parquet"))
+    whole = jobs.run_ingest_bronze(spark, str(data), lake=lake)
+    assert 0 < half < whole.count()
+    assert _stable(whole) == _stable(raw_events(inp))
