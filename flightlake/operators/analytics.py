@@ -333,8 +333,11 @@ def carrier_monthly_scorecard(fact: DataFrame) -> DataFrame:
 
 
 def airport_departure_performance(fact: DataFrame) -> DataFrame:
-    """Departure performance per origin airport with its share of all departures."""
-    total = fact.agg(F.count(F.lit(1))).scalar()
+    """Departure performance per origin airport with its share of all departures.
+
+    The total is summed over the airports' rows, so the flights are read once.
+    """
+    total = F.sum("flights").over(Window.partitionBy(F.lit(0)))
     g = fact.groupBy("origin_code").agg(*_performance_aggs())
     return g.select("origin_code", F.col("flights").alias("departures"),
                     round_ratio(F.col("flights") * 100, total).alias("share_pct"),

@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from flightlake.session import shared_root
 
 KEYS = ["month", "day_of_month", "carrier_code", "flight_num", "origin_code", "dest_code", "crs_dep_time"]
-CATEGORICAL = ["carrier_code", "origin_code", "dest_code"]
+CATEGORICAL = ["carrier_code", "origin_code", "dest_code", "route"]
 
 
 def _features(fact: DataFrame, label: Column) -> DataFrame:
     hour = F.floor(F.coalesce(F.col("crs_dep_time"), F.lit(0)) / 100).cast("double")
-    return fact.select(
+    return fact.withColumn("route", F.concat_ws("-", "origin_code", "dest_code")).select(
         *KEYS,
         label.cast("double").alias("label"),
         *[F.coalesce(F.col(c), F.lit("UNKNOWN")).alias(f"{c}_f") for c in CATEGORICAL],

@@ -14,22 +14,24 @@ from pyspark.sql import functions as F
 from flightlake.session import shared_root
 
 
-def flown_edges(fact: DataFrame) -> DataFrame:
-    return (fact.where(F.col("cancelled") == 0)
-            .select(F.col("origin_code").alias("src"), F.col("dest_code").alias("dst")).distinct())
+def route_counts(fact: DataFrame) -> DataFrame:
+    """Scheduled and flown flights from ``src`` to ``dst``."""
+    return (fact.groupBy(F.col("origin_code").alias("src"), F.col("dest_code").alias("dst"))
+            .agg(F.count(F.lit(1)).alias("flights"), F.count_if(F.col("cancelled") == 0).alias("flown")))
 
 
-def busiest_origin(fact: DataFrame) -> str | None:
-    row = (fact.groupBy("origin_code").agg(F.count(F.lit(1)).alias("n"))
-           .orderBy(F.col("n").desc(), F.col("origin_code").asc_nulls_last()).first())
-    return row.origin_code if row else None
+def busiest_origin(routes: DataFrame) -> str | None:
+    row = (routes.groupBy("src").agg(F.sum("flights").alias("n"))
+           .orderBy(F.col("n").desc(), F.col("src").asc_nulls_last()).first())
+    return row.src if row else None
 
 
 def airport_reachability(fact: DataFrame, source: str | None = None) -> DataFrame:
     spark = fact.sparkSession
     shared_root(spark)
-    src = source if source is not None else busiest_origin(fact)
-    edges = flown_edges(fact).checkpoint(eager=True)
+    routes = route_counts(fact).checkpoint(eager=True)
+    src = source if source is not None else busiest_origin(routes)
+    edges = routes.where("flown > 0").select("src", "dst")
     reached = spark.createDataFrame([(src, 0)], "airport_code string, hops int")
     if src is None:
         return reached.limit(0)

@@ -111,8 +111,9 @@ def merge_batch_metrics(accepted: DataFrame, prior_silver: DataFrame,
     """
     keys = contract.key_columns
     offers = (accepted.groupBy(*keys, F.to_date("eh_enqueued_time").alias("day"))
-              .agg(F.max("eh_enqueued_time").alias("t")))
-    prior = prior_silver.select(*keys, F.lit(None).cast("date").alias("day"), F.col("eh_enqueued_time").alias("t"))
+              .agg(F.max("eh_enqueued_time").alias("t"), F.count(F.lit(1)).alias("n")))
+    prior = prior_silver.select(*keys, F.lit(None).cast("date").alias("day"), F.col("eh_enqueued_time").alias("t"),
+                                F.lit(0).cast("long").alias("n"))
     earlier = (Window.partitionBy(*keys).orderBy(F.col("day").asc_nulls_first())
                .rowsBetween(Window.unboundedPreceding, -1))
     judged = (offers.unionByName(prior)
@@ -122,13 +123,10 @@ def merge_batch_metrics(accepted: DataFrame, prior_silver: DataFrame,
     action = (F.when(F.col("_seen") == 0, "inserted")
               .when(F.col("t") > F.col("_best"), "updated").otherwise("ignored"))
     per_day = (judged.groupBy("day")
-               .agg(F.count_if(action == "inserted").alias("inserted"),
+               .agg(F.sum("n").alias("deliveries"), F.count_if(action == "inserted").alias("inserted"),
                     F.count_if(action == "updated").alias("updated"),
                     F.count_if(action == "ignored").alias("ignored")))
-    deliveries = accepted.groupBy(F.to_date("eh_enqueued_time").alias("day")).agg(
-        F.count(F.lit(1)).alias("deliveries"))
     base = prior_silver.agg(F.count(F.lit(1))).scalar()
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (deliveries.join(per_day, "day")
-            .select("day", "deliveries", "inserted", "updated", "ignored",
-                    (base + F.sum("inserted").over(running)).cast("long").alias("silver_rows")))
+    return per_day.select("day", "deliveries", "inserted", "updated", "ignored",
+                          (base + F.sum("inserted").over(running)).cast("long").alias("silver_rows"))

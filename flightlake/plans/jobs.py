@@ -360,9 +360,14 @@ def run_airport_reachability(spark, root):
     return network.airport_reachability(_fact(spark, root))
 
 
+def _with_quality(scores: DataFrame, auc: float) -> DataFrame:
+    """Scored flights, each beside the model's area under the ROC curve on held-out flights."""
+    return scores.withColumn("holdout_auc", F.lit(auc))
+
+
 def run_cancellation_risk_model(spark, root):
-    return models.cancellation_risk(_fact(spark, root))[0]
+    return _with_quality(*models.cancellation_risk(_fact(spark, root)))
 
 
 def run_delay_risk_model(spark, root):
-    return models.delay_risk(_fact(spark, root))[0]
+    return _with_quality(*models.delay_risk(_fact(spark, root)))
