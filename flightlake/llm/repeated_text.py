@@ -156,6 +156,12 @@ def settle_phrases(ids: np.ndarray, body: np.ndarray, offsets: np.ndarray) -> tu
     return state, anchor.view(np.int64), phrase.view(np.int64), doc, start, windows, lead
 
 
+def one_row_per_id(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The batch without further copies of a document, which would pass for repeats of the first."""
+    _, first = np.unique(batch.column(0).to_numpy(), return_index=True)
+    return batch if len(first) == len(batch) else batch.take(pa.array(np.sort(first)))
+
+
 def own_numbers(doc: np.ndarray, start: np.ndarray) -> np.ndarray:
     """A number for each place that spreads rows evenly and hardly ever meets another."""
     return (doc.astype(np.uint64) * ODD[6] + start.astype(np.uint64)) * ODD[7]
@@ -250,7 +256,7 @@ def remove_repeats(docs: DataFrame, *, id_column: str = "doc_id", text_column: s
         texts = texts.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in map(one_row_per_id, batches):
             found = settle_phrases(batch.column(0).to_numpy(), *text_bytes(batch.column(1)))
             yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in found],
                                              names=["state", "anchor", "phrase", "doc_id", "start", "windows", "lead"])
@@ -267,16 +273,18 @@ def remove_repeats(docs: DataFrame, *, id_column: str = "doc_id", text_column: s
     phrases_found = texts.sparkSession.read.parquet(found)
 
     def gathered(rows: DataFrame) -> DataFrame:
-        """The runs of each document in one row; a document has fewer than it has bytes."""
-        return rows.groupBy(F.col("doc_id").alias("marked_id")).agg(
-            *[F.collect_list(c).alias(c) for c in rows.columns if c != "doc_id"])
+        """The runs of each document in one row, once each even if the document has several copies;
+        a document has fewer than it has bytes."""
+        names = [c for c in rows.columns if c != "doc_id"]
+        return (rows.groupBy(F.col("doc_id").alias("marked_id")).agg(F.collect_set(F.struct(*names)).alias("runs"))
+                .select("marked_id", *[F.col("runs")[c].alias(c) for c in names]))
 
     def settled(rows: DataFrame, settle: Callable, schema: str) -> DataFrame:
         """What ``settle`` finds from whole texts and their runs."""
         names = [part.split()[0] for part in schema.split(", ")]
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in map(one_row_per_id, batches):
                 if not len(batch):
                     continue
                 text = np.repeat(np.arange(len(batch)), batch.column(2).value_lengths().to_numpy())
@@ -290,8 +298,11 @@ def remove_repeats(docs: DataFrame, *, id_column: str = "doc_id", text_column: s
 
     mixed = phrases_found.where("not repeated").select("doc_id", "start", "windows", "lead")
     alike = Window.partitionBy("core")
+    several_places = F.lit(False)
+    for place in ("doc_id", "start"):
+        several_places |= F.min(place).over(alike) != F.max(place).over(alike)
     cores = (settled(mixed, settle_cores, "state long, core long, doc_id long, start long, windows long")
-             .withColumn("again", (F.count(F.lit(1)).over(alike) > 1) | (F.col("state") != OPEN))
+             .withColumn("again", several_places | (F.col("state") != OPEN))
              .where("again").select("doc_id", "start", "windows"))
     windows = settled(cores, settle_windows, "repeated boolean, key long, second long, doc_id long, start long, windows long")
     firsts = Window.partitionBy("key", "second").orderBy("doc_id", "start")

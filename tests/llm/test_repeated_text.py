@@ -49,6 +49,23 @@ def test_made_up_passages(spark):
     assert [r.removed for r in remove_repeats(extra).collect()] == [[], []]
 
 
+def test_copies_of_a_row_count_as_one_document(spark):
+    rng = np.random.default_rng(8)
+    text = lambda n: "".join(rng.choice(list("abcdé "), n))
+    shared = text(400)
+    # Made up: passages cut at different places share anchors, so windows must be compared too.
+    rows = [(i, text(150) + shared[int(rng.integers(0, 200)):int(rng.integers(210, 400))] + text(150)) for i in range(60)]
+    rows += [(100, text(500)), (101, "ab" * 200)]
+    want = plain_removal(rows)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    twice = docs.union(docs)
+    for dealt in (twice.coalesce(1), twice.repartition(5), twice.repartition(3, "doc_id")):
+        got = remove_repeats(dealt).collect()
+        assert len(got) == 2 * len(rows)
+        assert all(([tuple(s) for s in r.removed], bytes(r.kept)) == want[r.doc_id] for r in got)
+    assert want[100][1] == rows[60][1].encode()
+
+
 def test_sample_documents(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     assert found(docs) == plain_removal([(r.doc_id, r.text) for r in docs.collect()])
