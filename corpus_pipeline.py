@@ -27,9 +27,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of every group of near copies."""
-    firsts = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi")
+    """Keeps exactly one row of every group of near copies, the one with the smallest id.
+
+    Documents are told apart by id and text, so a row delivered twice stays once.  Those without id
+    are grouped like all others, and stay if no document of their group has an id; of several, one does.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    known = docs.withColumn("row_key", row)
+    firsts = (simhash.near_duplicates(known, id_column="row_key").where("doc_id = component_id")
+              .select(F.col("doc_id").alias("row_key")).distinct())
+    return known.dropDuplicates(["row_key"]).join(firsts, "row_key", "left_semi").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
