@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.llm import (language_id, mixing, neighbour_search, packing, quality, repeated_text,
+from flightlake.llm import (language_id, manifest, mixing, neighbour_search, packing, quality, repeated_text,
                             secret_scan, simhash, token_rollups, vector_dedup)
 from flightlake.session import run_folder
 from flightlake.sources.tables import read_table
@@ -105,3 +105,19 @@ def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     length = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
     return left.select("doc_id", "n_bytes", length.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def prove_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in the dataset's manifest, and whether its proof notices lost line breaks.
+
+    The texts of about half the documents, chosen by a checksum of their id, are read again
+    without line breaks; those that had any no longer lead to the manifest's root.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    digest = lambda text: manifest.row_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+    changed = F.when(fold("doc_id", 2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    rows = docs.select("doc_id", "source", digest(F.col("text")).alias("leaf_now"), digest(changed).alias("leaf_read"))
+    proofs = manifest.prove_rows(rows, F.col("leaf_now"), run_folder(spark, "manifest"), keep=["leaf_read"])
+    return (proofs.withColumn("folded_root", manifest.fold("leaf_read"))
+            .select("doc_id", "leaf", "subroot", "root", manifest.proof_digest().alias("proof_sha256"), "folded_root",
+                    (F.col("folded_root") == F.col("root")).alias("verified")))
