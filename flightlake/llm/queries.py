@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.llm import (language_id, manifest, mixing, neighbour_search, packing, quality, repeated_text,
+from flightlake.llm import (conversation_trie, language_id, manifest, mixing, neighbour_search, packing, quality, repeated_text,
                             secret_scan, simhash, token_rollups, vector_dedup)
 from flightlake.session import run_folder
 from flightlake.sources.tables import read_table
@@ -121,3 +121,19 @@ def prove_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return (proofs.withColumn("folded_root", manifest.fold("leaf_read"))
             .select("doc_id", "leaf", "subroot", "root", manifest.proof_digest().alias("proof_sha256"), "folded_root",
                     (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def share_beginnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prefix trie of conversations that begin like the first one of their hundred.
+
+    Each takes its first turns, up to five as a checksum of its id says, from the conversation whose id
+    is the next lower multiple of 100, as happens where many conversations start from one template.
+    """
+    own = conversation_trie.gather_turns(read_table(spark, data_dir, "conversations"))
+    taken = F.crc32(F.col("conv_id").cast("string").cast("binary")) % 6
+    first = own.where("conv_id % 100 = 0").select(F.col("conv_id").alias("template"), F.slice("turns", 1, 5).alias("opening"))
+    rest = F.slice("turns", taken.cast("int") + 1, F.greatest(F.size("turns"), F.lit(1)))
+    opening = F.coalesce(F.slice("opening", F.lit(1), taken.cast("int")), F.slice("turns", 1, 0))
+    rebuilt = (own.join(first, F.col("conv_id") - F.col("conv_id") % 100 == F.col("template"), "left")
+               .select("conv_id", F.concat(opening, rest).alias("turns")))
+    return conversation_trie.prefix_trie(rebuilt, run_folder(spark, "conversation-trie"))
