@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.llm import (conversation_trie, language_id, manifest, mixing, neighbour_search, packing, quality, repeated_text,
+from flightlake.llm import (conversation_trie, language_id, manifest, mixing, neighbour_search, packing, quality, relative_parse, repeated_text,
                             secret_scan, simhash, token_rollups, vector_dedup)
 from flightlake.session import run_folder
 from flightlake.sources.tables import read_table
@@ -137,3 +137,9 @@ def share_beginnings(spark: SparkSession, data_dir: str) -> DataFrame:
     rebuilt = (own.join(first, F.col("conv_id") - F.col("conv_id") % 100 == F.col("template"), "left")
                .select("conv_id", F.concat(opening, rest).alias("turns")))
     return conversation_trie.prefix_trie(rebuilt, run_folder(spark, "conversation-trie"))
+
+
+def remove_copied_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses to passages copied from earlier documents, and a digest of the rest."""
+    left = relative_parse.remove_copies(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
