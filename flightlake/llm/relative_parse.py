@@ -6,11 +6,12 @@ document, and at its end the next window is looked up anew, so no copied window
 the border of two factors.
 
 Comparing every document with every block of reference documents would grow with the square of
-the corpus, so the blocks are indexed by content.  Of the short grams in a window, the one with the smallest
-hash is its anchor; equal windows have equal anchors wherever they stand.  Only stretches whose
-anchor occurs in several documents are looked up window by window.  A task compares its own
-documents first and tells the others of each anchor or window once, so that a passage that a
-third of all documents share never meets in one place.
+the corpus, so the blocks are indexed by content.  Of the short grams in a window, the one with the
+smallest hash is its anchor; neighbouring windows with one anchor form a phrase, and equal passages
+are cut into equal phrases wherever they stand.  Equal phrases are found by their hashes.  Only where
+different phrases share an anchor can a window be copied although its phrase is not; such phrases are
+looked up window by window.  A task compares its own documents first and tells the others of each
+phrase or window once, so that a passage that a third of all documents share never meets in one place.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlake.llm.arrow_text import sum_by_text, text_bytes, word_spans
@@ -33,8 +34,9 @@ RANDOM = np.random.default_rng(13)
 BYTES = RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64)
 ODD = RANDOM.integers(1, 1 << 63, WINDOW, dtype=np.uint64) | np.uint64(1)
 
-#: What is known of an anchor: one document here has it; several have it, said once for all; the same, for its own row only.
-OPEN, MARK, SHARED = range(3)
+#: What is known of a phrase: nothing yet; that another phrase has its anchor; the same, said once for
+#: the whole batch; that it is copied.
+OPEN, MIXED, MARK, COPIED = range(4)
 
 
 def mixed(numbers: np.ndarray) -> np.ndarray:
@@ -71,10 +73,12 @@ class Words:
         return (mixed(sum_by_text(mixed(self.hashes + place), self.firsts)) >> np.uint64(32)).astype(np.int64)
 
 
-def stretches(words: Words) -> tuple[np.ndarray, ...]:
-    """Anchor, text number, first window and number of windows of all runs of windows with one anchor."""
-    parts = [(np.empty(0, np.uint64),) + (np.empty(0, np.int64),) * 3]
+def phrases(words: Words) -> tuple[np.ndarray, ...]:
+    """Anchor, hash, text number, first window and number of windows of every phrase."""
+    parts = [(np.empty(0, np.uint64),) * 2 + (np.empty(0, np.int64),) * 3]
     text_of = np.repeat(np.arange(len(words.firsts) - 1), np.diff(words.firsts))
+    size = min(PORTION, len(words.hashes)) + WINDOW
+    up, down = (np.multiply.accumulate(np.full(size, base, np.uint64)) for base in (ODD[1], np.uint64(pow(int(ODD[1]), -1, 1 << 64))))
     for at in range(0, len(words.hashes) - WINDOW + 1, PORTION):
         part = words.hashes[at:at + PORTION + WINDOW - 1]
         texts = text_of[at:at + len(part)]
@@ -88,7 +92,9 @@ def stretches(words: Words) -> tuple[np.ndarray, ...]:
         whole = texts[:len(low)] == texts[WINDOW - 1:]
         begins = np.flatnonzero(whole & np.append(True, (low[1:] != low[:-1]) | ~whole[:-1]))
         ends = np.flatnonzero(whole & np.append((low[1:] != low[:-1]) | ~whole[1:], True)) + 1
-        parts.append((low[begins], texts[begins], begins + at - words.firsts[texts[begins]], ends - begins))
+        sums = np.append(np.uint64(0), np.cumsum(part * up[:len(part)]))
+        found = mixed((sums[ends + WINDOW - 1] - sums[begins]) * down[begins])
+        parts.append((low[begins], found, texts[begins], begins + at - words.firsts[texts[begins]], ends - begins))
     return tuple(map(np.concatenate, zip(*parts)))
 
 
@@ -104,20 +110,40 @@ def starts_of_groups(*columns: np.ndarray) -> np.ndarray:
     return new
 
 
-def index_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+PHRASES = ("doc_id long, text_key long, anchor long, phrase long, start long, windows long, state long, source long, "
+           "source_start long")
+
+
+def index_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Factors whose source is in the same batch, and all phrases that must be compared with those of others."""
     for batch in batches:
-        anchor, text, start, windows = stretches(Words(batch.column(1)))
-        doc = batch.column(0).to_numpy()[text]
-        order = np.lexsort((doc, anchor))
-        anchor, doc, start, windows = (x[order] for x in (anchor, doc, start, windows))
-        first = np.flatnonzero(starts_of_groups(anchor))
-        sizes = np.diff(np.append(first, len(anchor)))
-        several = doc[first] != doc[first + sizes - 1]
-        state = np.where(np.repeat(several, sizes), SHARED, OPEN)
-        state[first[several]] = MARK
-        key = np.where(state == SHARED, own_keys(doc, start), anchor.view(np.int64))
-        yield pa.RecordBatch.from_arrays(list(map(pa.array, (key, state, doc, start, windows))),
-                                         names=["anchor", "state", "doc_id", "start", "windows"])
+        words, ids = Words(batch.column(1)), batch.column(0).to_numpy()
+        anchor, phrase, text, start, windows = phrases(words)
+        doc = ids[text]
+        order = np.lexsort((start, doc, phrase, anchor))
+        anchor, phrase, text, doc, start, windows = (x[order] for x in (anchor, phrase, text, doc, start, windows))
+        heads = starts_of_groups(anchor)
+        new = starts_of_groups(anchor, phrase)
+        first = np.flatnonzero(new)[np.cumsum(new) - 1]
+        copied, group = doc != doc[first], np.cumsum(heads) - 1
+        several = np.bincount(group, new) > 1
+        state = np.where(several[group], np.where(heads, MARK, MIXED), OPEN)
+        found = joined_factors(*(x[copied] for x in (text, start, windows, doc[first], start[first])))
+        left, none = ~copied, np.zeros(len(found[0]), np.int64)
+        alone = np.where(state == MIXED, own_keys(doc, start), anchor.view(np.int64))[left]
+        nothing = np.zeros(len(alone), np.int64)
+        text = np.append(text[left], found[0])
+        columns = (ids[text], words.text_keys()[text], np.append(alone, own_keys(ids[found[0]], found[1])),
+                   np.append(phrase[left].view(np.int64), none), np.append(start[left], found[1]), np.append(windows[left], found[2]),
+                   np.append(state[left], none + COPIED), np.append(nothing, found[3]), np.append(nothing, found[4]))
+        yield in_text_order(columns, PHRASES)
+
+
+def in_text_order(columns: tuple[np.ndarray, ...], schema: str) -> pa.RecordBatch:
+    """The columns sorted by document and start, as neighbours that are alike take less room in a shuffle."""
+    names = [c.split()[0] for c in schema.split(", ")]
+    order = np.lexsort((columns[names.index("start")], columns[names.index("doc_id")]))
+    return pa.RecordBatch.from_arrays([pa.array(c[order]) for c in columns], names=names)
 
 
 def joined_factors(*columns: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -132,7 +158,8 @@ def joined_factors(*columns: np.ndarray) -> tuple[np.ndarray, ...]:
     return text[at], start[at], windows, source[at], source_start[at]
 
 
-COPIES = "copied boolean, key long, second int, doc_id long, text_key long, start long, windows long, source long, source_start long"
+WINDOWS = ("doc_id long, text_key long, key long, second int, start long, windows long, copied boolean, source long, "
+           "source_start long")
 
 
 def look_up_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,10 +188,11 @@ def look_up_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         left = ~copied
         n, m = int(left.sum()), len(found[0])
         none = np.zeros(n, np.int64)
-        columns = (np.arange(n + m) >= n, np.append(key[left], own_keys(ids[found[0]], found[1])), np.append(second[left], np.zeros(m, np.int32)),
-                   np.append(doc[left], ids[found[0]]), np.append(keys[text[left]], keys[found[0]]), np.append(start[left], found[1]),
-                   np.append(none + 1, found[2]), np.append(none, found[3]), np.append(none, found[4]))
-        yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=[c.split()[0] for c in COPIES.split(", ")])
+        text = np.append(text[left], found[0])
+        columns = (ids[text], keys[text], np.append(key[left], own_keys(ids[found[0]], found[1])), np.append(second[left], np.zeros(m, np.int32)),
+                   np.append(start[left], found[1]), np.append(none + 1, found[2]), np.arange(n + m) >= n,
+                   np.append(none, found[3]), np.append(none, found[4]))
+        yield in_text_order(columns, WINDOWS)
 
 
 FACTOR = pa.struct([("start", pa.int64()), ("words", pa.int64()), ("source", pa.int64()), ("source_start", pa.int64())])
@@ -219,25 +247,33 @@ def remove_copies(docs: DataFrame, *, id_column: str = "doc_id", text_column: st
         texts = texts.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     known = texts.where(F.col("doc_id").isNotNull())
 
-    anchor = Window.partitionBy("anchor")
-    shared = (F.min("doc_id").over(anchor) != F.max("doc_id").over(anchor)) | (F.max("state").over(anchor) > OPEN)
-    path = os.path.join(run_folder(spark, "relative-parse"), "stretches")
-    (known.mapInArrow(index_anchors, "anchor long, state long, doc_id long, start long, windows long")
-     .withColumn("shared", shared).where("shared").select("doc_id", "start", "windows").write.parquet(path))
+    def first_of(*group: str) -> Column:
+        """The first place of a phrase or window in all documents."""
+        return F.min(F.struct("doc_id", "start")).over(Window.partitionBy(*group))
 
-    def gathered(rows: DataFrame, *names: str) -> DataFrame:
+    def with_source(rows: DataFrame, copied: Column) -> DataFrame:
+        """Whether each row is a copy, and of what: the task that made the row may know, else the ``first`` place tells."""
+        pick = lambda own, other: F.when(copied, F.col(own)).otherwise(F.col(other)).alias(own)
+        return rows.select("*", (copied | (F.col("doc_id") > F.col("first.doc_id"))).alias("again"),
+                           F.struct("text_key", "start", "windows", pick("source", "first.doc_id"), pick("source_start", "first.start")).alias("factor"))
+
+    def gathered(rows: DataFrame, value: str) -> DataFrame:
         """The rows of each document in one; a document has fewer than it has words."""
-        return rows.groupBy(F.col("doc_id").alias("found_id")).agg(F.collect_set(F.struct(*names)).alias("found"))
+        return rows.groupBy(F.col("doc_id").alias("found_id")).agg(F.collect_set(value).alias("found"))
+
+    anchor = Window.partitionBy("anchor")
+    mixed_up = (F.min("phrase").over(anchor) != F.max("phrase").over(anchor)) | (F.max("state").over(anchor) >= MIXED)
+    path = os.path.join(run_folder(spark, "relative-parse"), "phrases")
+    indexed = (known.mapInArrow(index_phrases, PHRASES).repartition("anchor")
+               .withColumn("first", first_of("anchor", "phrase")).withColumn("mixed", mixed_up))
+    with_source(indexed, F.col("state") == COPIED).where("again or mixed").select("doc_id", "again", "factor").write.parquet(path)
+    indexed = spark.read.parquet(path)
 
-    marked = gathered(spark.read.parquet(path), "start", "windows")
     same = F.col("doc_id") == F.col("found_id")
-    windows = (known.join(marked, same).select("doc_id", "text", "found.start", "found.windows")
-               .mapInArrow(look_up_windows, COPIES))
-    first = F.min(F.struct("doc_id", "start")).over(Window.partitionBy("key", "second"))
-    copies = (windows.withColumn("first", first).where(F.col("copied") | (F.col("doc_id") > F.col("first.doc_id")))
-              .select("doc_id", "text_key", "start", "windows", F.when(F.col("copied"), F.col("source")).otherwise(F.col("first.doc_id")).alias("source"),
-                      F.when(F.col("copied"), F.col("source_start")).otherwise(F.col("first.start")).alias("source_start")))
-    found = gathered(copies, "text_key", "start", "windows", "source", "source_start")
+    windows = (known.join(gathered(indexed.where("not again"), "factor"), same)
+               .select("doc_id", "text", "found.start", "found.windows").mapInArrow(look_up_windows, WINDOWS))
+    copies = with_source(windows.withColumn("first", first_of("key", "second")), F.col("copied")).where("again")
+    found = gathered(indexed.where("again").select("doc_id", "factor").unionByName(copies.select("doc_id", "factor")), "factor")
     nameless = texts.where(F.col("doc_id").isNull()).select("*", F.lit(None).cast(found.schema["found"].dataType).alias("found"))
     return (known.join(found, same, "left").select("doc_id", "text", "found").unionByName(nameless)
             .mapInArrow(cut_copies, "doc_id long, n_words long, n_removed long, factors array<struct<start: long, words: long, "

@@ -76,10 +76,10 @@ def test_portions_of_long_texts(spark, monkeypatch):
     rows = made_up_rows()
     monkeypatch.setattr(relative_parse, "PORTION", 50)
     import pyarrow as pa
-    small = relative_parse.stretches(relative_parse.Words(pa.array([t for _, t in rows])))
+    small = relative_parse.phrases(relative_parse.Words(pa.array([t for _, t in rows])))
     monkeypatch.undo()
-    whole = relative_parse.stretches(relative_parse.Words(pa.array([t for _, t in rows])))
-    each = lambda s: sorted((int(a), int(t), int(f) + i) for a, t, f, n in zip(*s) for i in range(n))
+    whole = relative_parse.phrases(relative_parse.Words(pa.array([t for _, t in rows])))
+    each = lambda s: sorted((int(a), int(t), int(f) + i) for a, _, t, f, n in zip(*s) for i in range(n))
     assert each(small) == each(whole)
 
 
