@@ -52,8 +52,9 @@ def parse_events(envelope: DataFrame, contract: Contract = DEFAULT_CONTRACT,
     """Envelope rows (``partition_id, event_offset, enqueued_time, event_body``)
     to ``events_raw`` rows: untyped contract fields, extras and log lineage."""
     ingest = ingest_ts if ingest_ts is not None else F.current_timestamp()
+    # Filters on parsed fields cannot move below a generator; without it each would repeat the parse.
     staged = envelope.select(
-        body_map(F.col("event_body")).alias(_OBJ),
+        F.explode(F.array(body_map(F.col("event_body")))).alias(_OBJ),
         F.col("event_body").alias("raw_payload"),
         F.col("enqueued_time").alias("eh_enqueued_time"),
         F.col("event_offset").cast("long").alias("eh_offset"),
@@ -130,6 +131,25 @@ def quarantine_triage(quarantined: DataFrame) -> DataFrame:
                   + F.max(F.col("raw_payload").isNull().cast("long"))).alias("distinct_payloads")))
 
 
+def reason_code(contract: Contract = DEFAULT_CONTRACT) -> Column:
+    """Why a quarantined delivery is held; absent and null fields differ only in its payload."""
+    keys = F.map_keys(body_map(F.col("raw_payload")))
+    absent = F.lit(False)
+    for f in contract.required:
+        absent = absent | ~F.array_contains(keys, f.wire)
+    return (F.when(F.col("is_corrupt"), "parse_failure").when(absent, "contract_drift")
+            .otherwise("missing_required_field"))
+
+
+def quarantine_payload_samples(quarantined: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
+    """Every distinct payload held on a day for a reason, how often it came, and where its first delivery lies."""
+    first = F.min(F.struct("eh_enqueued_time", "eh_partition_id", "eh_offset")).alias("first")
+    return (quarantined.groupBy(F.to_date("eh_enqueued_time").alias("day"), reason_code(contract).alias("reason_code"),
+                                F.col("raw_payload").alias("payload"))
+            .agg(F.count(F.lit(1)).alias("deliveries"), first)
+            .select("day", "reason_code", "payload", "deliveries", "first.eh_partition_id", "first.eh_offset"))
+
+
 def quarantine_reason_codes(quarantined: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
     """A granular reason per quarantined delivery.
 
@@ -137,17 +157,10 @@ def quarantine_reason_codes(quarantined: DataFrame, contract: Contract = DEFAULT
     upstream), ``missing_required_field`` when it is present as JSON null,
     ``parse_failure`` when the body is not an object.
     """
-    keys = F.map_keys(body_map(F.col("raw_payload")))
-    absent = F.lit(False)
-    for f in contract.required:
-        absent = absent | ~F.array_contains(keys, f.wire)
     missing = F.array_compact(F.array(*[F.when(F.col(f.wire).isNull(), F.lit(f.wire))
                                         for f in contract.required]))
     return quarantined.select(
-        "eh_partition_id", "eh_offset",
-        F.when(F.col("is_corrupt"), "parse_failure")
-         .when(absent, "contract_drift")
-         .otherwise("missing_required_field").alias("reason_code"),
+        "eh_partition_id", "eh_offset", reason_code(contract).alias("reason_code"),
         F.when(F.col("is_corrupt"), F.array().cast("array<string>"))
          .otherwise(missing).alias("missing_fields"),
     )

@@ -17,7 +17,8 @@ from flightlake.operators.bronze import body_map
 
 
 def _objects(log: DataFrame) -> DataFrame:
-    return (log.select(body_map(F.col("event_body")).alias("obj"), "enqueued_time")
+    # As in Bronze, the generator keeps filters from repeating the parse.
+    return (log.select(F.explode(F.array(body_map(F.col("event_body")))).alias("obj"), "enqueued_time")
             .where(F.col("obj").isNotNull()))
 
 

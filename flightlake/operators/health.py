@@ -30,13 +30,16 @@ def _floor_div(a: Column, b: int) -> Column:
 
 
 def layer_counts(raw: DataFrame, valid_flag: Column, silver: DataFrame, prior_silver: DataFrame,
-                 fact: DataFrame) -> DataFrame:
-    """Row counts per layer and whether they are consistent with each other."""
+                 fact: DataFrame | None = None) -> DataFrame:
+    """Row counts per layer and whether they are consistent with each other.
+
+    Without a stored ``fact``, it is the one derived from ``silver`` row by row, and is not counted again.
+    """
     c = raw.agg(F.count(F.lit(1)).alias("raw"), F.count_if(valid_flag).alias("valid"),
                 F.count_if(~valid_flag).alias("quarantine"))
     s = silver.agg(F.count(F.lit(1))).scalar()
     p = prior_silver.agg(F.count(F.lit(1))).scalar()
-    f = fact.agg(F.count(F.lit(1))).scalar()
+    f = s if fact is None else fact.agg(F.count(F.lit(1))).scalar()
     consistent = F.col("valid") + F.col("quarantine") == F.col("raw")
 
     def row(layer, rows, ok):
@@ -131,3 +134,65 @@ def long_running_tasks(runs: DataFrame, limit_minutes: float = 10, as_of=DEFAULT
     return (runs.where(F.col("started_at").isNotNull())
             .select("task_run_id", "run_id", "task_key", "state", minutes.alias("minutes"))
             .where(F.col("minutes") > limit_minutes))
+
+
+def workflow_incidents(runs: DataFrame) -> DataFrame:
+    """Unbroken series of failed runs, with the first failure and the run that recovered.
+
+    Counting the successful runs before each run numbers the series: all failed runs between two
+    successes share a count, and the next success has it too.
+    """
+    attempt = F.struct("state", "error_message")
+    final = (runs.groupBy("run_id", "task_key")
+             .agg(F.max_by(attempt, F.struct("attempt", "task_run_id")).alias("final"), F.min("started_at").alias("started_at"),
+                  F.max("ended_at").alias("ended_at"))
+             .withColumn("rank", _task_rank()))
+    per_run = (final.groupBy("run_id")
+               .agg(F.min_by(F.struct("task_key", "final"), F.when(F.col("final.state") != "SUCCESS", F.col("rank"))).alias("failure"),
+                    F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")))
+    earlier = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
+    numbered = per_run.withColumn("series", F.coalesce(F.count_if(F.col("failure").isNull()).over(earlier), F.lit(0)))
+    incidents = (numbered.where("failure is not null").groupBy("series")
+                 .agg(F.min("run_id").alias("first_run_id"), F.count(F.lit(1)).alias("failed_runs"),
+                      F.min_by("failure", "run_id").alias("first"), F.min_by("started_at", "run_id").alias("started_at")))
+    recoveries = numbered.where("failure is null").select("series", F.col("run_id").alias("recovered_run_id"),
+                                                          F.col("ended_at").alias("recovered_at"))
+    minutes = (F.unix_micros("recovered_at") - F.unix_micros("started_at")) / _MINUTE_US
+    return (incidents.join(recoveries, "series", "left")
+            .select("first_run_id", "failed_runs", F.col("first.task_key").alias("failed_task"), F.col("first.final.state").alias("state"),
+                    F.col("first.final.error_message").alias("error_message"), "started_at", "recovered_run_id", "recovered_at",
+                    minutes.alias("minutes_to_recover")))
+
+
+def unsuccessful_tasks(runs: DataFrame) -> DataFrame:
+    """``value``: how many tasks of the latest run ended without success, or have not ended."""
+    final = runs.groupBy("run_id", "task_key").agg(F.max_by("state", F.struct("attempt", "task_run_id")).alias("state"))
+    latest = runs.agg(F.max("run_id")).scalar()
+    return final.where(F.col("run_id") == latest).agg(F.count_if(F.col("state") != "SUCCESS").cast("double").alias("value"))
+
+
+def daily_health_check(runs: DataFrame, counts: DataFrame, freshness: DataFrame, growth: DataFrame, order: DataFrame,
+                       as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The five checks of the day, always one row each: a measured value and whether it is as it should be.
+
+    ``counts``, ``freshness``, ``growth`` and ``order`` are the reports of the functions above; ``as_of`` is the
+    clock of the checks.  A check without data to judge is not ok, but a day without deliveries has no bad ones.
+    """
+    value = F.col("value")
+    day = (as_of.astimezone(dt.timezone.utc) - dt.timedelta(days=1)).date()
+    last_order = F.max_by(F.unix_micros("gold_started_at") - F.unix_micros("silver_ended_at"), "run_id") / 1e6
+    checks = [
+        ("latest_run", unsuccessful_tasks(runs), value == 0),
+        ("row_counts", counts.agg(F.count_if(~F.col("ok")).cast("double").alias("value")), value == 0),
+        ("bronze_freshness", freshness.where("partition_id is null")
+         .agg(F.max("age_minutes").cast("double").alias("value"), F.bool_and("ok").alias("fine")), F.col("fine")),
+        ("quarantine_growth", growth.where(F.col("day") == F.lit(day))
+         .agg(F.max("rate_pct").alias("value"), F.bool_or("flagged").alias("flagged")), ~F.coalesce("flagged", F.lit(False))),
+        ("gold_after_silver", order.agg(last_order.alias("value")), value >= 0),
+    ]
+    rows = [found.select(F.lit(i).alias("check_no"), F.lit(name).alias("check_name"), value, F.coalesce(ok, F.lit(False)).alias("ok"))
+            for i, (name, found, ok) in enumerate(checks, start=1)]
+    out = rows[0]
+    for row in rows[1:]:
+        out = out.unionByName(row)
+    return out

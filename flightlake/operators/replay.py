@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from flightlake.contract import Contract, DEFAULT_CONTRACT
 from flightlake.functions.calendar import calendar_date
 from flightlake.functions.rounding import round_ratio
+from flightlake.operators.silver import VERSION_ORDER, required_typed
 
 _HOUR_US = 3_600_000_000
 
@@ -130,3 +131,46 @@ def merge_batch_metrics(accepted: DataFrame, prior_silver: DataFrame,
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per_day.select("day", "deliveries", "inserted", "updated", "ignored",
                           (base + F.sum("inserted").over(running)).cast("long").alias("silver_rows"))
+
+
+def flight_version_history(accepted: DataFrame, prior_silver: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
+    """Every version of each flight with the span of enqueue times in which it held.
+
+    Of versions enqueued at one time the last in log order counts.  One that repeats the values before it is no
+    new version; a return to older values is.  All steps share one sort by flight and version.
+    """
+    content = contract.flight_columns
+    columns = [*content, *VERSION_ORDER]
+    flight = Window.partitionBy(*contract.key_columns).orderBy(*VERSION_ORDER)
+    values = F.struct(*content)
+    following = F.lead("eh_enqueued_time").over(flight)
+    return (accepted.select(*columns).unionByName(prior_silver.select(*columns))
+            .withColumn("next_time", following).where("next_time is null or next_time <> eh_enqueued_time")
+            .withColumn("before", F.lag(values).over(flight)).where(F.col("before").isNull() | (F.col("before") != values))
+            .select(*content, F.row_number().over(flight).alias("version_no"), F.col("eh_enqueued_time").alias("valid_from"),
+                    following.alias("valid_to"), following.isNull().alias("is_current")))
+
+
+def trace_deliveries(judged: DataFrame, prior_silver: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
+    """What became of every delivery, and the Silver row of its flight.
+
+    ``judged`` has all deliveries typed, with ``is_valid`` from the Bronze expectations.  A delivery is
+    ``quarantined``, ``rejected`` by typing, the ``current`` version of its flight, ``repeated`` if it has the same
+    values as that, or ``superseded``.  Deliveries that never reach Silver have no flight to be compared in.
+    """
+    content = contract.flight_columns
+    merged = F.col("is_valid") & required_typed(contract)
+    flight = Window.partitionBy(*contract.key_columns).orderBy(*[F.desc(c) for c in VERSION_ORDER])
+    columns = [*content, *VERSION_ORDER]
+    versions = (judged.where(merged).select(*columns, F.lit(True).alias("delivered"))
+                .unionByName(prior_silver.select(*columns, F.lit(False).alias("delivered"))))
+    winner = F.first(F.struct("delivered", "eh_partition_id", "eh_offset", F.struct(*content).alias("values"))).over(flight)
+    current = F.col("winner.delivered") & (F.struct("winner.eh_partition_id", "winner.eh_offset") == F.struct("eh_partition_id", "eh_offset"))
+    placed = (versions.withColumn("winner", winner).where("delivered")
+              .select("eh_partition_id", "eh_offset",
+                      F.when(current, "current").when(F.col("winner.values") == F.struct(*content), "repeated").otherwise("superseded").alias("fate"),
+                      F.col("winner.eh_partition_id").alias("silver_partition_id"), F.col("winner.eh_offset").alias("silver_offset")))
+    left_out = (judged.where(~merged)
+                .select("eh_partition_id", "eh_offset", F.when(F.col("is_valid"), "rejected").otherwise("quarantined").alias("fate"),
+                        F.lit(None).cast("int").alias("silver_partition_id"), F.lit(None).cast("long").alias("silver_offset")))
+    return placed.unionByName(left_out)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightlake.operators import analytics as A
 from flightlake.contract import Field
-from flightlake.operators import aircraft, bronze, drift, gold, health, layout, models, network, replay, silver
+from flightlake.operators import aircraft, bronze, cadence, connections, drift, gold, health, layout, models, network, replay, silver
 from flightlake.plans.flights import (FlightInputs, accepted_deliveries, gold_fact, merged_silver,
                                       raw_events, typed_valid)
 from pyspark.sql import functions as F
@@ -162,9 +162,7 @@ def run_cast_failure_counts(spark, root):
 def run_layer_counts(spark, root):
     inp = _inputs(spark, root)
     raw = raw_events(inp)
-    merged = merged_silver(inp, raw)
-    return health.layer_counts(raw, bronze.required_present(inp.contract), merged, inp.silver,
-                               gold.fact_flights(merged, inp.contract))
+    return health.layer_counts(raw, bronze.required_present(inp.contract), merged_silver(inp, raw), inp.silver)
 
 
 def run_bronze_freshness(spark, root):
@@ -243,10 +241,13 @@ def run_stream_silver_merge(spark, root, lake: str | None = None):
     return silver_table.read_silver(spark, paths.table("silver"), inp.contract)
 
 
-def run_refresh_gold(spark, root):
-    """Rebuild Gold from Silver after the merge and return the fact table."""
+def run_refresh_gold(spark, root, lake: str | None = None):
+    """Rebuild Gold from the lakehouse's Silver table, or from a merge of the log, and return the fact table."""
     inp = _inputs(spark, root)
-    return refresh.refresh_gold(spark, merged_silver(inp), _lake(spark, "refresh_gold"), inp.contract)
+    paths = _lake(spark, "refresh_gold", lake)
+    stored = lake and silver_table.exists(spark, paths.table("silver"))
+    merged = silver_table.read_silver(spark, paths.table("silver"), inp.contract) if stored else merged_silver(inp)
+    return refresh.refresh_gold(spark, merged, paths, inp.contract)
 
 
 def run_refresh_layers(spark, root, lake: str | None = None):
@@ -326,13 +327,14 @@ def run_merge_batch_metrics(spark, root):
 YEAR_FIELD = Field("YEAR", "year", "int")
 
 
-def run_promote_new_field(spark, root, with_gold: bool = False):
+def run_promote_new_field(spark, root, with_gold: bool = False, lake: str | None = None):
     """Add ``year`` to the stored Silver table by merging deliveries under the wider contract.
 
-    Files written before lack the column and read as NULL, so history needs no rewrite.
+    Files written before lack the column and read as NULL.  Flights whose stored version carries the
+    field get it, also where Silver took that version under the narrower contract.
     Gold is rebuilt only on request.  Returns the Silver keys with their ``year``.
     """
-    inp, paths = _seeded(spark, root, "promote_new_field")
+    inp, paths = _seeded(spark, root, "promote_new_field", lake)
     extended = inp.contract.with_field(YEAR_FIELD)
     wider = FlightInputs(inp.log, inp.silver, extended)
     silver_table.upsert(spark, paths.table("silver"), accepted_deliveries(wider), extended)
@@ -342,13 +344,13 @@ def run_promote_new_field(spark, root, with_gold: bool = False):
     return merged.select(*inp.contract.key_columns, "year")
 
 
-def run_repair_renamed_field(spark, root):
-    """Recover ORIGIN_CODE deliveries into a copy of Silver; records what was recovered."""
-    inp, paths = _seeded(spark, root, "repair_renamed_field")
+def run_repair_renamed_field(spark, root, lake: str | None = None):
+    """Recover ORIGIN_CODE deliveries into the lakehouse's Silver; records what was recovered."""
+    inp, paths = _seeded(spark, root, "repair_renamed_field", lake)
     raw = silver.repair_renamed(raw_events(inp))
     repaired = silver.apply_contract(bronze.valid_rows(raw.where("repaired"), inp.contract), inp.contract)
     (silver.accepted(repaired, inp.contract).select("eh_partition_id", "eh_offset")
-     .write.parquet(paths.table("recovered")))
+     .write.mode("overwrite").parquet(paths.table("recovered")))
     typed = silver.apply_contract(bronze.valid_rows(raw, inp.contract), inp.contract)
     silver_table.upsert(spark, paths.table("silver"), silver.accepted(typed, inp.contract), inp.contract)
     out = silver_table.read_silver(spark, paths.table("silver"), inp.contract)
@@ -360,14 +362,72 @@ def run_airport_reachability(spark, root):
     return network.airport_reachability(_fact(spark, root))
 
 
-def _with_quality(scores: DataFrame, auc: float) -> DataFrame:
-    """Scored flights, each beside the model's area under the ROC curve on held-out flights."""
-    return scores.withColumn("holdout_auc", F.lit(auc))
-
-
 def run_cancellation_risk_model(spark, root):
-    return _with_quality(*models.cancellation_risk(_fact(spark, root)))
+    return models.cancellation_risk(read_table(spark, root, "flight_archive"), _fact(spark, root))
 
 
 def run_delay_risk_model(spark, root):
-    return _with_quality(*models.delay_risk(_fact(spark, root)))
+    return models.delay_risk(read_table(spark, root, "flight_archive"), _fact(spark, root))
+
+
+def run_missed_connections(spark, root, min_minutes: int = 45, max_minutes: int = 180):
+    return connections.missed_connections(_fact(spark, root), min_minutes, max_minutes)
+
+
+def run_retention_exposure(spark, root, retention_hours: int = 24):
+    return cadence.retention_exposure(_inputs(spark, root).log, _runs(spark, root), retention_hours)
+
+
+def run_refresh_cadence(spark, root, interval_hours=(1, 3, 6, 12, 24)):
+    return cadence.refresh_cadence(_inputs(spark, root).log, _runs(spark, root), interval_hours)
+
+
+def run_workflow_incidents(spark, root): return health.workflow_incidents(_runs(spark, root))
+
+
+def run_quarantine_payload_samples(spark, root):
+    inp = _inputs(spark, root)
+    return bronze.quarantine_payload_samples(_quarantined(inp), inp.contract)
+
+
+def run_daily_health_check(spark, root, as_of=health.DEFAULT_AS_OF):
+    return health.daily_health_check(_runs(spark, root), run_layer_counts(spark, root),
+                                     health.bronze_freshness(_inputs(spark, root).log, as_of),
+                                     run_quarantine_growth(spark, root), run_layer_order(spark, root), as_of)
+
+
+def run_flight_version_history(spark, root):
+    inp = _inputs(spark, root)
+    return replay.flight_version_history(accepted_deliveries(inp), inp.silver, inp.contract)
+
+
+def run_trace_deliveries(spark, root):
+    inp = _inputs(spark, root)
+    judged = raw_events(inp).withColumn("is_valid", bronze.required_present(inp.contract))
+    return replay.trace_deliveries(silver.apply_contract(judged, inp.contract, ("is_valid",)), inp.silver, inp.contract)
+
+
+def run_silver_compaction_report(spark, root, target_bytes: int = 128 << 20, lake: str | None = None):
+    """Compact the lakehouse's Silver table into a new folder beside it; files and bytes per day before and after."""
+    run_merge_silver(spark, root, lake := lake or run_folder(spark, "silver_compaction_report"))
+    paths = LayerPaths(lake)
+    return silver_table.compact_silver(spark, paths.table("silver"), os.path.join(run_folder(spark, "compacted"), "silver"),
+                                       read_contract(spark, root), target_bytes)
+
+
+def run_incremental_refresh(spark, root, lake: str | None = None):
+    """Take the log into one lasting lakehouse month by month; each layer's row count before and after every run."""
+    inp = _inputs(spark, root)
+    return refresh.refresh_by_month(spark, inp.log, inp.silver, _lake(spark, "incremental_refresh", lake), inp.contract)
+
+
+def run_load_csv_to_gold(spark, root, max_bytes: int = 1_000_000, lake: str | None = None):
+    """Take on-time CSV files all the way: into the lakehouse's event log, through Bronze and Silver into Gold.
+
+    Returns the fact table.  Files that were loaded before change nothing but run times.
+    """
+    contract = read_contract(spark, root)
+    paths = _lake(spark, "load_csv_to_gold", lake)
+    run_publish_csv_events(spark, root, max_bytes, paths.table("event_log"))
+    refresh.refresh_layers(spark, paths.table("event_log"), read_table(spark, root, "silver_flights"), paths, contract, max_share=1.0)
+    return spark.read.parquet(paths.table("fact_flights"))

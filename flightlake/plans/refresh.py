@@ -110,6 +110,14 @@ def _count(spark: SparkSession, path: str) -> int:
     return spark.read.parquet(path).count() if silver_table.exists(spark, path) else 0
 
 
+LAYERS = ("events_raw", "events_bronze_valid", "events_quarantine", "silver", "silver_rejects", "fact_flights")
+
+
+def layer_rows(spark: SparkSession, paths: LayerPaths) -> dict[str, int]:
+    """Row counts of a lakehouse's layers; 0 for those not written yet."""
+    return {name: _count(spark, paths.table(name)) for name in LAYERS}
+
+
 def refresh_layers(spark: SparkSession, log_path: str, prior_silver: DataFrame, paths: LayerPaths,
                    contract: Contract = DEFAULT_CONTRACT, max_share: float = 0.01) -> DataFrame:
     """Run every layer in order and report each layer's row count.
@@ -120,19 +128,37 @@ def refresh_layers(spark: SparkSession, log_path: str, prior_silver: DataFrame,
     """
     ensure_utc(spark)
     shared_root(spark)
-    raw_path = paths.table("events_raw")
     ingest_bronze(spark, log_path, paths, contract)
     validate_bronze(spark, paths, contract)
     seed_silver(spark, prior_silver, paths, contract)
     passed = merge_passed_deliveries(spark, paths, contract, max_share)
     if passed:
         refresh_gold(spark, silver_table.read_silver(spark, paths.table("silver"), contract), paths, contract)
-    counts = [
-        ("events_raw", _count(spark, raw_path), True),
-        ("events_bronze_valid", _count(spark, paths.table("events_bronze_valid")), True),
-        ("events_quarantine", _count(spark, paths.table("events_quarantine")), True),
-        ("silver", _count(spark, paths.table("silver")), passed),
-        ("silver_rejects", _count(spark, paths.table("silver_rejects")), passed),
-        ("fact_flights", _count(spark, paths.table("fact_flights")), passed),
-    ]
+    gated = ("silver", "silver_rejects", "fact_flights")
+    counts = [(name, rows, passed or name not in gated) for name, rows in layer_rows(spark, paths).items()]
     return spark.createDataFrame(counts, "layer string, rows bigint, ok boolean")
+
+
+def refresh_by_month(spark: SparkSession, deliveries: DataFrame, prior_silver: DataFrame, paths: LayerPaths,
+                     contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
+    """Refreshes one lakehouse once for each month of ``deliveries``, oldest first, and reports its growth.
+
+    Each month is appended to the lakehouse's own log before its refresh, which reads only what is new to
+    it.  A month that the log already holds is not appended again, so a stopped series of runs can be repeated.
+    Drift never blocks.  One row per run and layer: its row count when the run started and when it ended.
+    """
+    ensure_utc(spark)
+    shared_root(spark)
+    log = paths.table("event_log")
+    seed_silver(spark, prior_silver, paths, contract)
+    month = F.date_trunc("month", "enqueued_time").cast("date")
+    before = layer_rows(spark, paths)
+    growth = []
+    for (run_month,) in deliveries.select(month.alias("run_month")).distinct().orderBy("run_month").collect():
+        arrived = os.path.join(log, f"month={run_month:%Y-%m}")
+        if not silver_table.exists(spark, os.path.join(arrived, "_SUCCESS")):
+            deliveries.where(month == F.lit(run_month)).write.mode("overwrite").parquet(arrived)
+        after = {r.layer: r.rows for r in refresh_layers(spark, os.path.join(log, "month=*"), prior_silver, paths, contract, 1.0).collect()}
+        growth += [(run_month, layer, before[layer], rows) for layer, rows in after.items()]
+        before = after
+    return spark.createDataFrame(growth, "run_month date, layer string, rows_before bigint, rows_after bigint")

@@ -12,19 +12,21 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "flightlake", master: str | None = None,
-                  shuffle_partitions: int = 8) -> SparkSession:
+                  shuffle_partitions: int | None = None) -> SparkSession:
     """A session configured for the flight jobs.
 
     UTC session time (all calendar logic in the contracts is UTC), adaptive
     execution with partition coalescing and skew-join splitting, and the UI
-    off for batch runs.
+    off for batch runs.  The number of shuffle partitions is the cluster's
+    own setting unless one is given.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = (
         builder.config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

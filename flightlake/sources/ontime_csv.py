@@ -57,10 +57,10 @@ def number_rows(lines: DataFrame, block_bytes: int = 1 << 26) -> DataFrame:
 
 
 def with_headers(lines: DataFrame) -> DataFrame:
-    """Numbered data rows with their cells and their file's header cells."""
-    numbered = number_rows(lines).withColumn("cells", split_cells(F.col("line_text")))
-    headers = numbered.where(F.col("row_num") == 1).select("file_name", F.col("cells").alias("header"))
-    return numbered.where(F.col("row_num") > 1).join(headers, "file_name")
+    """Numbered data rows with their cells and their file's header cells; a file's first row, at byte 0, is its header."""
+    cells = split_cells(F.col("line_text"))
+    headers = lines.where(F.col("byte_offset") == 0).select("file_name", cells.alias("header"))
+    return number_rows(lines).where(F.col("row_num") > 1).withColumn("cells", cells).join(headers, "file_name")
 
 
 def cell(name: str) -> Column:
@@ -98,23 +98,36 @@ def split_unsendable(events: DataFrame, max_bytes: int = 1_000_000) -> tuple[Dat
     return events.where(fits), events.where(~fits)
 
 
-def to_envelope(events: DataFrame, first_offset: int = 0, partitions: int = 4) -> DataFrame:
-    """Keyless log envelopes: partition by hash, unique offsets from ``first_offset``, the send time."""
-    return events.select(
-        F.pmod(F.xxhash64("file_name", "row_num"), F.lit(partitions)).cast("int").alias("partition_id"),
-        (F.monotonically_increasing_id() + first_offset).alias("event_offset"),
-        F.current_timestamp().alias("enqueued_time"),
-        F.lit(None).cast("string").alias("event_key"),
-        F.col("body").alias("event_body"))
+def to_envelope(events: DataFrame, last_offsets: dict[int, int] | None = None, partitions: int = 4,
+                block_rows: int = 1 << 16) -> DataFrame:
+    """Keyless log envelopes: partition by hash, offsets that go on from each partition's last one, the send time.
+
+    Offsets have no gaps.  As with row numbers, a window counts within blocks of a file, and
+    only one row per block is summed up across them.
+    """
+    last_offsets = last_offsets or {}
+    dealt = events.select(F.pmod(F.xxhash64("file_name", "row_num"), F.lit(partitions)).cast("int").alias("partition_id"),
+                          "file_name", F.floor(F.col("row_num") / block_rows).alias("block"), "row_num", "body")
+    block = ["partition_id", "file_name", "block"]
+    earlier = Window.partitionBy("partition_id").orderBy("file_name", "block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (dealt.groupBy(*block).agg(F.count(F.lit(1)).alias("n"))
+              .select(*block, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
+    first = F.coalesce(*[F.when(F.col("partition_id") == p, last_offsets.get(p, -1) + 1) for p in range(partitions)])
+    return (dealt.withColumn("place", F.row_number().over(Window.partitionBy(*block).orderBy("row_num")) - 1)
+            .join(starts, block)
+            .select("partition_id", (first + F.col("before") + F.col("place")).cast("long").alias("event_offset"),
+                    F.current_timestamp().alias("enqueued_time"), F.lit(None).cast("string").alias("event_key"),
+                    F.col("body").alias("event_body")))
 
 
 def append_to_log(events: DataFrame, log_folder: str) -> None:
-    """Appends events to a log folder, with offsets above all those in it; one publisher at a time."""
+    """Appends events to a log folder, each partition's offsets going on from its last; one publisher at a time."""
     spark = events.sparkSession
-    last = None
+    last = {}
     if exists(spark, log_folder):
-        last = spark.read.schema(ENVELOPE_SCHEMA).parquet(log_folder).agg(F.max("event_offset")).first()[0]
-    to_envelope(events, 0 if last is None else last + 1).write.mode("append").parquet(log_folder)
+        log = spark.read.schema(ENVELOPE_SCHEMA).parquet(log_folder)
+        last = dict(log.groupBy("partition_id").agg(F.max("event_offset")).collect())  # one row per log partition
+    to_envelope(events, last).write.mode("append").parquet(log_folder)
 
 
 def header_check(lines: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:

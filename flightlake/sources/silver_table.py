@@ -4,8 +4,9 @@ Both partition columns are part of the business key, so a flight never moves
 between partitions and an upsert only has to rewrite the partitions its
 updates touch.  Parquet has no transactions, so the merged partitions are
 first written whole to a commit folder beside the table and then copied over
-the old ones.  A run that stops in between leaves its commit folder, and the
-next upsert copies it again before anything else.  One writer at a time.
+the old ones, after which the commit folder goes.  A run that stops in between
+leaves it, and the next upsert copies it again before anything else.  One writer
+at a time.
 """
 
 from __future__ import annotations
@@ -73,13 +74,31 @@ def finish_commits(spark: SparkSession, path: str, contract: Contract = DEFAULT_
             apply_commit(spark, path, commit, contract)
 
 
+def partitions_of(rows: DataFrame) -> Column:
+    """A condition on month and day that holds for the partitions of ``rows``, for Spark to prune by.
+
+    The dates of a calendar are listed, 372 at most; all impossible ones, NULL included, count as one.
+    """
+    real = F.coalesce(F.col("month").between(1, 12) & F.col("day_of_month").between(1, 31), F.lit(False))
+    found = rows.select(F.when(real, F.struct(*PARTITIONS)).alias("date")).distinct().collect()
+    days: dict[int, list[int]] = {}
+    for row in found:
+        if row.date:
+            days.setdefault(row.date.month, []).append(row.date.day_of_month)
+    touched = ~real if any(row.date is None for row in found) else F.lit(False)
+    for month, of_month in days.items():
+        touched = touched | ((F.col("month") == month) & F.col("day_of_month").isin(of_month))
+    return touched
+
+
 def upsert(spark: SparkSession, path: str, updates: DataFrame, contract: Contract = DEFAULT_CONTRACT,
            refreshed_at: Column | None = None) -> None:
     """Merge accepted typed rows into the Silver table at ``path``.
 
     New keys are inserted, older versions replaced, everything else is left
-    as it is.  A stored row stays if the update is the same version, so a
-    replay finds nothing newer and writes nothing.
+    as it is.  If the update is the version that is stored, its values count: a
+    plain replay writes nothing, but a wider contract or a new typing rule comes
+    through.  Only the partitions of the updates are read.
     """
     ts = refreshed_at if refreshed_at is not None else F.current_timestamp()
     incoming = dedup_latest(updates.withColumn("refreshed_at", ts).select(*silver_columns(contract)),
@@ -88,17 +107,51 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, contract: Contrac
         write_silver(incoming, path, contract)
         return
     finish_commits(spark, path, contract)
+    incoming = incoming.checkpoint()
+    key, version, values = (F.struct(*c) for c in (contract.key_columns, VERSION_ORDER, contract.columns))
     current = read_silver(spark, path, contract)
-    stored = current.select(F.struct(*contract.key_columns).alias("stored_key"),
-                            F.struct(*VERSION_ORDER).alias("stored_version"))
-    newer = (incoming.join(stored, F.struct(*contract.key_columns) == F.col("stored_key"), "left")
-             .where(F.col("stored_key").isNull() | (F.struct(*VERSION_ORDER) > F.col("stored_version")))
+    stored = (current.where(partitions_of(incoming))
+              .select(key.alias("stored_key"), version.alias("stored_version"), values.alias("stored_values")))
+    newer = (incoming.join(stored, key == F.col("stored_key"), "left")
+             .where(F.col("stored_key").isNull() | (version > F.col("stored_version"))
+                    | ((version == F.col("stored_version")) & (values != F.col("stored_values"))))
              .select(*incoming.columns).checkpoint())
     if newer.isEmpty():
         return
-    touched = newer.select(*[F.col(c).alias(f"new_{c}") for c in PARTITIONS]).distinct()
-    same = [F.col(c).eqNullSafe(F.col(f"new_{c}")) for c in PARTITIONS]
+    kept = current.where(partitions_of(newer)).join(newer.select(key.alias("new_key")), key == F.col("new_key"), "left_anti")
     commit = f"{_commits(path)}/{uuid.uuid4().hex}"
-    (dedup_latest(current.join(touched, same, "left_semi").unionByName(newer), contract.key_columns)
-     .write.parquet(commit))
+    kept.unionByName(newer).write.parquet(commit)
     apply_commit(spark, path, commit, contract)
+    fs, folder = _located(spark, commit)
+    fs.delete(folder, True)
+
+
+def stored_files(spark: SparkSession, path: str) -> DataFrame:
+    """``files`` and ``bytes`` of each partition, from the data files found at ``path``."""
+    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
+    return (found.groupBy(*[F.col(c).cast("int").alias(c) for c in PARTITIONS])
+            .agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes")))
+
+
+def compact_silver(spark: SparkSession, path: str, out: str, contract: Contract = DEFAULT_CONTRACT,
+                   target_bytes: int = 128 << 20) -> DataFrame:
+    """Rewrites the table at ``path`` to the new location ``out`` in as few files as ``target_bytes`` allows.
+
+    Each partition gets one file for every ``target_bytes`` that it holds, and never more files than it had.
+    Returns the rows of each partition with its files and bytes before and after.
+    """
+    before = stored_files(spark, path)
+    parts = before.select(*[F.col(c).alias(f"old_{c}") for c in PARTITIONS],
+                          F.least("files", F.ceil(F.col("bytes") / target_bytes)).alias("parts"))
+    same = [F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in PARTITIONS]
+    table = read_silver(spark, path, contract)
+    (table.join(F.broadcast(parts), same)  # one row per day
+     .withColumn("part", F.pmod(F.xxhash64(*contract.key_columns), F.col("parts")))
+     .repartition(*PARTITIONS, "part").select(*table.columns)
+     .write.partitionBy(*PARTITIONS).parquet(out))
+    rows = read_silver(spark, out, contract).groupBy(*PARTITIONS).agg(F.count(F.lit(1)).alias("rows"))
+    for name, files in (("before", before), ("after", stored_files(spark, out))):
+        files = files.select(*[F.col(c).alias(f"{name}_{c}") for c in PARTITIONS], F.col("files").alias(f"files_{name}"),
+                             F.col("bytes").alias(f"bytes_{name}"))
+        rows = rows.join(files, [F.col(c).eqNullSafe(F.col(f"{name}_{c}")) for c in PARTITIONS])
+    return rows.select(*PARTITIONS, "rows", "files_before", "bytes_before", "files_after", "bytes_after")

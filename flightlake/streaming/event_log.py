@@ -15,13 +15,16 @@ from flightlake.sources.tables import ENVELOPE_SCHEMA
 
 def read_log_files(spark: SparkSession, path: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file-backed log: ``path`` is one Parquet file, or a folder whose new files are new deliveries."""
+    """A file-backed log: ``path`` is one Parquet file, or a folder whose new files are new deliveries.
+
+    A pattern stands for all folders that match it, also those that come later.
+    """
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = path.rstrip("/")
     # Spark takes a plain path for a folder; a pattern for this one name fits a file as well.
-    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+    return reader.parquet(path if set(path) & set("*?[{") else f"{path[:-1]}[{path[-1]}]")
 
 
 def read_log_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,

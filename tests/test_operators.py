@@ -137,9 +137,10 @@ def test_correction_history_matches_brute_force(spark):
 def test_model_learns_a_planted_signal(spark):
     rows = [dict(carrier_code=c, flight_num=i, cancelled=1 if c == "ZZ" else 0)
             for i in range(300) for c in ("AA", "ZZ")]
-    scores, auc = models.cancellation_risk(fact(spark, rows))
-    assert auc > 0.95
-    assert scores.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
+    flights = fact(spark, rows)
+    scores = models.cancellation_risk(flights.withColumn("year", F.lit(2022)), flights)
+    likely = {r.carrier_code: r.p for r in scores.groupBy("carrier_code").agg(F.avg("cancel_probability").alias("p")).collect()}
+    assert likely["ZZ"] > 0.9 and likely["AA"] < 0.1
     assert scores.count() == 600
 
 
