@@ -24,7 +24,8 @@ from flightlake.llm.arrow_text import add_columns, sum_by_text, text_bytes
 GRAM = 4
 CELLS_LOG2 = 20
 MULTIPLIERS = (0x9E3779B1, 0x85EBCA77)
-MAX_LANGUAGES = 64
+#: Languages whose bits share one number.
+WORD = 64
 #: Bytes looked at together.
 PORTION = 1 << 21
 LOWER = np.arange(256, dtype=np.uint8)
@@ -58,12 +59,13 @@ def cells(found: np.ndarray) -> Iterator[np.ndarray]:
 
 @dataclass
 class LanguageFilter:
+    """``masks`` has a row for each ``WORD`` languages and a column for each cell."""
     languages: list[str]
     masks: np.ndarray
 
     def false_positives(self) -> np.ndarray:
         """Per language, the share of unseen n-grams that the filter would report."""
-        full = [(self.masks >> np.uint64(i) & np.uint64(1)).mean() for i in range(len(self.languages))]
+        full = [(self.masks[i // WORD] >> np.uint64(i % WORD) & np.uint64(1)).mean() for i in range(len(self.languages))]
         return np.array(full) ** len(MULTIPLIERS)
 
     def shares(self, texts: pa.Array) -> np.ndarray:
@@ -71,25 +73,32 @@ class LanguageFilter:
         wrong, out = self.false_positives(), []
         for found, firsts in grams(texts):
             first, second = cells(found)
-            mask = self.masks[first] & self.masks[second]
-            hits = [sum_by_text((mask >> np.uint64(i)).astype(np.uint8) & 1, firsts, np.int64)
-                    for i in range(len(self.languages))]
+            hits = []
+            for at, masks in enumerate(self.masks):
+                mask = masks[first] & masks[second]
+                hits += [sum_by_text((mask >> np.uint64(i)).astype(np.uint8) & 1, firsts, np.int64)
+                         for i in range(min(WORD, len(self.languages) - at * WORD))]
             seen = np.stack(hits, axis=1) / np.maximum(np.diff(firsts), 1)[:, None]
             out.append((seen - wrong) / (1 - wrong))
         return np.clip(np.concatenate(out), 0, 1)
 
 
 def fit_languages(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
-                  lang_column: str = "lang", sample_docs: int = 20_000, least_share: float = 2e-5) -> LanguageFilter:
-    """Learns the filter from about ``sample_docs`` of ``docs``, chosen by a hash of the id.
+                  lang_column: str = "lang", sample_docs: int = 5_000, least_share: float = 2e-5) -> LanguageFilter:
+    """Learns the filter from about ``sample_docs`` documents of each language, chosen by a hash of the id.
+
+    Languages with fewer give all they have.
 
     An n-gram belongs to a language if it makes up ``least_share`` of the language's n-grams or
     more, which bounds what reaches the Spark driver to 1 / ``least_share`` n-grams a language.
     Rows without language or text are left out.
     """
     known = docs.where(F.col(lang_column).isNotNull() & F.col(text_column).isNotNull())
-    part = min(1.0, sample_docs / max(1, known.count()))
-    sample = known.where(F.pmod(F.xxhash64(id_column), F.lit(1_000_000)) < part * 1_000_000)
+    sizes = known.groupBy(F.col(lang_column).alias("sized")).agg(F.count(F.lit(1)).alias("size"))
+    place = F.pmod(F.xxhash64(id_column), F.lit(1_000_000_000)) / 1_000_000_000
+    sample = (known.select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text"), place.alias("place"))
+              .join(F.broadcast(sizes), F.col("lang") == F.col("sized"))  # one row per language
+              .where(F.col("place") * F.col("size") < sample_docs))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,17 +110,15 @@ def fit_languages(docs: DataFrame, *, id_column: str = "doc_id", text_column: st
                                                       pa.array(values.astype(np.int64)), pa.array(n.astype(np.int64))],
                                                      names=["lang", "gram", "n"])
 
-    counts = (sample.select(F.col(lang_column).cast("string"), text_column).mapInArrow(count, "lang string, gram long, n long")
+    counts = (sample.select(F.col("lang").cast("string"), "text").mapInArrow(count, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     frequent = counts.join(totals, "lang").where(F.col("n") >= least_share * F.col("total")).select("lang", "gram").toPandas()
     languages = sorted(frequent.lang.unique())
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"at most {MAX_LANGUAGES} languages fit into the filter; found {len(languages)}")
-    masks = np.zeros(1 << CELLS_LOG2, np.uint64)
+    masks = np.zeros((-(-len(languages) // WORD), 1 << CELLS_LOG2), np.uint64)
     for i, lang in enumerate(languages):
         for cell in cells(frequent.gram[frequent.lang == lang].to_numpy().astype(np.uint32)):
-            masks[cell] |= np.uint64(1 << i)
+            masks[i // WORD, cell] |= np.uint64(1 << i % WORD)
     return LanguageFilter(languages, masks)
 
 

@@ -18,6 +18,8 @@ from flightlake.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 LEAST_QUALITY = 0.3
+#: Batches in which documents reach the token rollup.
+BATCHES = 4
 
 
 def vocabulary_path() -> str:
@@ -57,11 +59,20 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer version, from a new rollup."""
-    docs = read_table(spark, data_dir, "documents").select("source", "lang", "text")
-    rollup = os.path.join(run_folder(spark, "token-rollup"), "changes")
-    counted = token_rollups.count_tokens(docs, vocabulary_path(), VOCABULARY)
-    token_rollups.commit_batch(rollup, "documents", token_rollups.changes(added=counted))
+    """Documents and tokens by source, language and tokenizer version, from a new rollup.
+
+    The documents are counted once and come in as several batches, with a snapshot on the way.
+    """
+    docs = read_table(spark, data_dir, "documents").select("source", "lang", "text", fold("doc_id", BATCHES).alias("batch"))
+    folder = run_folder(spark, "token-rollup")
+    rollup = os.path.join(folder, "rollup")
+    token_rollups.count_tokens(docs, vocabulary_path(), VOCABULARY).drop("text").write.parquet(path := os.path.join(folder, "counted"))
+    counted = spark.read.parquet(path)
+    for batch in range(BATCHES):
+        arrived = counted.where((F.col("batch") == batch) if batch else "batch = 0 or batch is null")
+        token_rollups.commit_batch(rollup, f"documents-{batch}", token_rollups.changes(added=arrived))
+        if batch == BATCHES // 2:
+            token_rollups.fold_batches(spark, rollup)
     return token_rollups.read_totals(spark, rollup)
 
 

@@ -7,9 +7,7 @@ the one with the smallest hash is its anchor; neighbouring windows with one anch
 phrase, and equal passages are cut into equal phrases wherever they stand.  Phrases are settled
 by their hashes alone, unless different phrases share an anchor: only there can a window repeat
 although its phrase does not.  Windows of such a phrase at about the same distance from the anchor
-have a core in common; those whose core repeats are put in suffix order.  Where the
-common prefix of neighbours is as long as a window, the longest previous factor of a position
-reaches that length exactly if the previous or next smaller position belongs to the same run.
+have a core in common; those whose core repeats are sorted and compared with their neighbours.
 
 Each task settles what it can within its own batch and sends on one row for equal phrases or
 windows, so a passage that a third of all documents share never meets in one place.
@@ -34,7 +32,7 @@ ANCHORS = LENGTH - GRAM + 1
 #: Windows whose distance to the anchor falls into one step have a core in common.
 STEP = 16
 CORE = LENGTH - STEP + 1
-#: Bytes hashed together, and the bits that hold a place among them.
+#: Bytes hashed together, and the bits that hold a place among them; longer texts are cut into overlapping parts.
 PORTION, PLACE_BITS = 1 << 20, 28
 ODD = np.random.default_rng(12).integers(1 << 62, 1 << 63, 16, dtype=np.uint64) | np.uint64(1)
 BASE = ODD[15]
@@ -87,12 +85,19 @@ class Hashes:
         return found ^ found >> np.uint64(32)
 
 
-def portions(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges of texts that together have about ``PORTION`` bytes."""
-    at = 0
+def portions(offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Texts that together have about ``PORTION`` bytes: the first one's number, and where each begins and the last ends.
+
+    Of a text too long for ``PLACE_BITS``, each portion is a part; parts overlap by all but one byte of a window.
+    """
+    at, most = 0, 1 << PLACE_BITS
     while at < len(offsets) - 1:
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + PORTION, "right")) - 1)
-        yield at, to
+        if offsets[to] - offsets[at] <= most:
+            yield at, offsets[at:to + 1]
+        else:
+            for start in range(offsets[at], offsets[to] - LENGTH + 1, most - LENGTH + 1):
+                yield at, np.array([start, min(start + most, offsets[to])])
         at = to
 
 
@@ -100,8 +105,8 @@ def phrases(body: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Anchor hash, phrase hash, text number, start in the text, number of windows and distance from
     the start to the anchor of every phrase."""
     parts = [(np.empty(0, np.uint64),) * 2 + (np.empty(0, np.int64),) * 4]
-    for at, to in portions(offsets):
-        part, marks = body[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at]
+    for at, places in portions(offsets):
+        part, marks = body[places[0]:places[-1]], places - places[0]
         if len(part) < LENGTH:
             continue
         hashes = Hashes(part)
@@ -124,7 +129,7 @@ def phrases(body: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         starts = np.flatnonzero(whole & turn)
         lasts = np.flatnonzero(whole & np.append(turn[1:] | ~whole[1:], True))
         text = np.searchsorted(marks, starts, "right") - 1
-        parts.append((gram[anchor[starts]], hashes.stretch(starts, lasts + LENGTH), text + at, starts - marks[text],
+        parts.append((gram[anchor[starts]], hashes.stretch(starts, lasts + LENGTH), text + at, starts + places[0] - offsets[text + at],
                       lasts - starts + 1, anchor[starts] - starts))
     return tuple(map(np.concatenate, zip(*parts)))
 
@@ -208,12 +213,11 @@ def joined_runs(doc: np.ndarray, start: np.ndarray, windows: np.ndarray) -> tupl
     return doc[at], start[at], np.maximum.reduceat(start + windows, at) - start[at]
 
 
-def suffix_repeats(words: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Whether each position has a longest previous factor of a whole window.
+def window_repeats(words: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Whether each window repeats an earlier one.
 
-    ``words`` holds the bytes of each window as big-endian numbers, so that sorting them gives the
-    suffix order, with positions ascending among equal windows.  There the previous smaller
-    position, if the common prefix with it is whole, is the row before.
+    ``words`` holds the bytes of each window as numbers; sorted by them, equal windows stand together in
+    order of their places.
     """
     order = np.lexsort((start, doc, *words.T[::-1]))
     repeated = np.zeros(len(doc), bool)
@@ -231,8 +235,7 @@ def settle_windows(ids: np.ndarray, body: np.ndarray, offsets: np.ndarray, text:
     local = np.repeat(start, windows) + np.arange(len(number)) - np.repeat(np.cumsum(windows) - windows, windows)
     words, doc = stretch_words(raw_words(body), offsets[number] + local, LENGTH), ids[number]
     key = hash_words(words)
-    words = words.byteswap()
-    repeated = suffix_repeats(words, doc, local)
+    repeated = window_repeats(words, doc, local)
     second = (words * ODD[:words.shape[1]]).sum(axis=1)
     second ^= second >> np.uint64(32)
     runs = joined_runs(doc[repeated], local[repeated], np.ones(repeated.sum(), np.int64))

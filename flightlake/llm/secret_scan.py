@@ -13,7 +13,7 @@ from itertools import product
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -100,14 +100,23 @@ def scan_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
     return add_columns(docs, SPANS, compute)
 
 
-def redact(text: str, secrets: str = "secrets", mask: str = "[secret]") -> Column:
-    """The text with each found span, or run of overlapping spans, replaced by ``mask``."""
-    start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
+def redact(text: str | None, spans: list[tuple[str, int, int]], mask: str) -> str | None:
+    """The text with each span, or run of overlapping spans, replaced by ``mask``."""
+    parts, at = [], 0
+    for _, start, end in spans:
+        if start >= at:
+            parts += text[at:start], mask
+        at = max(at, end)
+    return "".join(parts) + text[at:] if parts else text
 
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substring(F.col(text), done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
-        new = F.when(span["start"] >= done["at"], F.concat(done["done"], gap, F.lit(mask))).otherwise(done["done"])
-        return F.struct(new.alias("done"), F.greatest(done["at"], span["end"]).alias("at"))
 
-    rest = lambda done: F.concat(done["done"], F.substring(F.col(text), done["at"] + 1, F.length(text)))
-    return F.when(F.size(secrets) > 0, F.aggregate(secrets, start, step, rest)).otherwise(F.col(text))
+def mask_secrets(docs: DataFrame, text_column: str = "text", mask: str = "[secret]") -> DataFrame:
+    """``docs`` with every secret in its texts masked, in one pass over each text; null texts stay null."""
+    cache: list = []
+
+    def compute(batch: pa.RecordBatch) -> list:
+        if not cache:
+            cache.append(keyword_automaton())
+        return [pa.array([redact(t, find_secrets(t, cache[0]), mask) for t in batch.column(text_column).to_pylist()], pa.string())]
+
+    return add_columns(docs, T.StructType([T.StructField(text_column, T.StringType())]), compute).select(*[F.col(f"`{c}`") for c in docs.columns])

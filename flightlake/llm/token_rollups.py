@@ -4,10 +4,15 @@ A new document adds its counts, a deleted one takes them off, and a revised one
 totals never need the documents again.  A batch of changes is summed first and appended to the
 rollup as one small file, which appears whole or not at all.  A batch that is committed twice
 counts once: readers take one attempt of each batch.
+
+From time to time all batches are folded into a snapshot, which holds their totals and their
+names.  Readers then need only the latest snapshot and the batches after it, and a batch that the
+snapshot names is not taken again.  One writer at a time.
 """
 
 from __future__ import annotations
 
+import os
 import uuid
 
 import pyarrow as pa
@@ -17,6 +22,7 @@ from pyspark.sql import types as T
 
 from flightlake.llm.arrow_text import add_columns
 from flightlake.llm.word_tokenizer import ID_BYTES, WordTokenizer
+from flightlake.sources.silver_table import exists
 
 DIMENSIONS = ("source", "lang", "tokenizer")
 TOTALS = "batch_id string, attempt string, source string, lang string, tokenizer string, docs long, tokens long"
@@ -46,11 +52,40 @@ def changes(added: DataFrame | None = None, removed: DataFrame | None = None) ->
     return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
+def latest_snapshot(spark: SparkSession, rollup: str) -> int:
+    """The number of the last whole snapshot, 0 if there is none yet."""
+    number = 0
+    while exists(spark, os.path.join(rollup, f"snapshot{number + 1}", "batches", "_SUCCESS")):
+        number += 1
+    return number
+
+
+def folded_batches(spark: SparkSession, rollup: str, number: int) -> DataFrame:
+    """Names of the batches in a snapshot."""
+    if not number:
+        return spark.createDataFrame([], "batch_id string")
+    return spark.read.schema("batch_id string").parquet(os.path.join(rollup, f"snapshot{number}", "batches"))
+
+
 def commit_batch(rollup: str, batch_id: str, signed: DataFrame) -> None:
-    """Appends a batch's summed changes to the rollup folder; safe to repeat after a failure."""
+    """Adds a batch's summed changes to the rollup folder; safe to repeat after a failure, however much later."""
+    spark = signed.sparkSession
+    number = latest_snapshot(spark, rollup)
+    if not folded_batches(spark, rollup, number).where(F.col("batch_id") == batch_id).isEmpty():
+        return
     summed = signed.groupBy(*DIMENSIONS).agg(F.sum("docs").alias("docs"), F.sum("tokens").alias("tokens"))
     (summed.select(F.lit(batch_id).alias("batch_id"), F.lit(uuid.uuid4().hex).alias("attempt"), *summed.columns)
-     .coalesce(1).write.mode("append").parquet(rollup))
+     .repartition(1).write.mode("append").parquet(os.path.join(rollup, f"changes{number}")))
+
+
+def changes_since(spark: SparkSession, rollup: str, number: int) -> DataFrame:
+    """One attempt of each batch committed after a snapshot."""
+    path = os.path.join(rollup, f"changes{number}")
+    if not exists(spark, path):
+        return spark.createDataFrame([], TOTALS)
+    log = spark.read.schema(TOTALS).parquet(path)
+    attempts = log.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return log.join(attempts, ["batch_id", "attempt"])
 
 
 def read_totals(spark: SparkSession, rollup: str) -> DataFrame:
@@ -58,7 +93,19 @@ def read_totals(spark: SparkSession, rollup: str) -> DataFrame:
 
     Null sources and languages are groups of their own.
     """
-    log = spark.read.schema(TOTALS).parquet(rollup)
-    attempts = log.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return (log.join(attempts, ["batch_id", "attempt"]).groupBy(*DIMENSIONS)
-            .agg(F.sum("docs").alias("docs"), F.sum("tokens").alias("tokens")).where("docs <> 0 or tokens <> 0"))
+    number = latest_snapshot(spark, rollup)
+    columns = [*DIMENSIONS, "docs", "tokens"]
+    parts = changes_since(spark, rollup, number).select(columns)
+    if number:
+        parts = parts.unionByName(spark.read.schema(TOTALS).parquet(os.path.join(rollup, f"snapshot{number}", "totals")).select(columns))
+    return (parts.groupBy(*DIMENSIONS).agg(F.sum("docs").alias("docs"), F.sum("tokens").alias("tokens"))
+            .where("docs <> 0 or tokens <> 0"))
+
+
+def fold_batches(spark: SparkSession, rollup: str) -> None:
+    """Writes a snapshot of all batches committed so far; it counts once its list of names is whole."""
+    number = latest_snapshot(spark, rollup)
+    names = changes_since(spark, rollup, number).select("batch_id").distinct().unionByName(folded_batches(spark, rollup, number))
+    folder = os.path.join(rollup, f"snapshot{number + 1}")
+    read_totals(spark, rollup).write.mode("overwrite").parquet(os.path.join(folder, "totals"))
+    names.write.mode("overwrite").parquet(os.path.join(folder, "batches"))

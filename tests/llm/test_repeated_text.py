@@ -66,6 +66,22 @@ def test_copies_of_a_row_count_as_one_document(spark):
     assert want[100][1] == rows[60][1].encode()
 
 
+def test_texts_longer_than_a_portion_can_number(monkeypatch):
+    """Parts of a long text find the same places as the whole text."""
+    from flightlake.llm import repeated_text
+    rng = np.random.default_rng(2)
+    body = rng.integers(97, 123, 5000).astype(np.uint8)
+    offsets = np.array([0, 50, 4000, 5000])
+    windows = lambda found: {(int(a), int(t), int(s) + i) for a, _, t, s, n, _ in zip(*found) for i in range(n)}
+    # the lowest bits of an anchor's rank hold its place, so the whole is hashed with as many bits
+    monkeypatch.setattr(repeated_text, "PLACE_BITS", 13)
+    whole = {w[1:] for w in windows(repeated_text.phrases(body, offsets))}
+    monkeypatch.setattr(repeated_text, "PLACE_BITS", 9)
+    monkeypatch.setattr(repeated_text, "PORTION", 256)
+    parts = {w[1:] for w in windows(repeated_text.phrases(body, offsets))}
+    assert parts == whole == {(t, i) for t, n in enumerate((50, 3950, 1000)) for i in range(n - LENGTH + 1)}
+
+
 def test_sample_documents(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     assert found(docs) == plain_removal([(r.doc_id, r.text) for r in docs.collect()])
