@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.llm import mixing, packing, quality, secret_scan, simhash
@@ -19,11 +19,15 @@ from flightlake.session import run_folder
 from flightlake.sources.tables import read_table
 
 
+def beside(docs: DataFrame, *columns: Column | str) -> DataFrame:
+    """Only ``columns``, and each whole row as ``document``, so that no name that a stage adds meets one of the row's."""
+    return docs.select(*columns, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops the documents that the quality model rejects; it learns from the folder's labels."""
     model = quality.fit_quality(docs, read_table(spark, data_dir, "labels"))
-    scored = quality.score_quality(docs, model, score_column="quality_of_text")
-    return scored.where(F.col("quality_of_text") >= LEAST_QUALITY).select(*docs.columns)
+    return quality.score_quality(beside(docs, "text"), model).where(F.col("score") >= LEAST_QUALITY).select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,21 +37,22 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     are grouped like all others, and stay if no document of their group has an id; of several, one does.
     """
     row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    known = docs.withColumn("row_key", row)
-    firsts = (simhash.near_duplicates(known, id_column="row_key").where("doc_id = component_id")
+    known = beside(docs, row.alias("row_key"), "text")
+    firsts = (simhash.near_duplicates(known.drop("document"), id_column="row_key").where("doc_id = component_id")
               .select(F.col("doc_id").alias("row_key")).distinct())
-    return known.dropDuplicates(["row_key"]).join(firsts, "row_key", "left_semi").select(*docs.columns)
+    return known.drop("text").dropDuplicates(["row_key"]).join(firsts, "row_key", "left_semi").select("document.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replaces every secret in the texts by a mask and brings ``n_chars`` up to date."""
-    clean = secret_scan.scan_secrets(docs).withColumn("text", secret_scan.redact("text"))
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    clean = secret_scan.mask_secrets(docs)
+    return clean.withColumn("n_chars", F.length("text").cast("long")).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeats or leaves out documents so that every source reaches its share of the words."""
-    return mixing.emit_copies(mixing.mix_sources(docs), docs.columns)
+    mixed = mixing.mix_sources(beside(docs, "doc_id", "source", "text"))
+    return mixing.emit_copies(mixed, ["document"]).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
