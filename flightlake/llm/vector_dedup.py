@@ -1,18 +1,20 @@
 """Groups of near-duplicate embeddings, by counting collisions of one-dimensional projections.
 
-Equal vectors are merged first.  Each vector is then filed in several tables under the cells
-that a few of its projections fall into, which brings close vectors together in at least one
-table.  Within a file, two vectors collide on a projection if one lies in a window centred
-on the other.  Only pairs with enough collisions are compared by cosine; the count is set so
-that a pair at the threshold passes with the wanted recall.  A pair that shares several tables
-is judged in the first of them alone.  Files of any size are cut into blocks whose pairs go to
-separate tasks, and what leaves a task is one row per vector, never the pairs.
+Equal vectors are merged first.  Each vector is then filed in several tables under the projections on
+which it stands out most, among all axes of a few random rotations.  Close vectors mostly stand out on
+the same ones; others rarely do, and more rotations are combined as the table grows, so that files stay
+small.  The number of tables is set so that a pair at the threshold shares one with the wanted recall.
+Within a file, two vectors collide on a projection if one lies in a window centred on the other.  Only
+pairs with enough collisions are compared by cosine.  A pair that shares several tables is judged in the
+first of them alone.  Files of any size are cut into blocks whose pairs go to separate tasks, and what
+leaves a task is one row per vector, never the pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import comb, erf, sqrt
+from functools import lru_cache
+from math import ceil, comb, erf, log, log1p, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +26,10 @@ from flightlake.llm.components import connected_components
 from flightlake.llm.vectors import matrix, unit_rows, usable
 from flightlake.session import shared_root
 
-TABLES, CELLS = 20, 6
-#: Width of a cell, in standard deviations of one projection of unit vectors.
-CELL_WIDTH = 2.0
+#: Vectors that a file should hold at most, if they point in all directions alike.
+FILE = 1024
+#: Made-up pairs from which the tables' recall is worked out.
+PAIRS = 20_000
 PROJECTIONS = 32
 #: Steps of a projection per standard deviation; eight bits then hold five deviations either way.
 STEPS = 20
@@ -55,16 +58,40 @@ def projections(units: np.ndarray, many: int, seed: int) -> np.ndarray:
     return units @ np.random.default_rng([seed, size]).normal(size=(size, many))
 
 
-def file_keys(units: np.ndarray) -> np.ndarray:
-    """For each vector and table, a number for the cells that its projections fall into."""
-    shift = np.random.default_rng(2).uniform(0, CELL_WIDTH, TABLES * CELLS)
-    cells = np.floor((projections(units, TABLES * CELLS, 1) + shift) / CELL_WIDTH).astype(np.int64).view(np.uint64)
-    factors = np.random.default_rng(3).integers(1, 1 << 63, CELLS, dtype=np.uint64) | np.uint64(1)
-    mixed = (cells.reshape(len(units), TABLES, CELLS) * factors).sum(axis=2) + np.uint64(units.shape[1])
-    return (mixed ^ mixed >> np.uint64(32)).view(np.int64)
-
-
-def links_between(units: np.ndarray, keys: np.ndarray, table: int, left: np.ndarray, right: np.ndarray,
+def most_outstanding(units: np.ndarray, table: int, rotation: int) -> np.ndarray:
+    """The number of the axis, with its sign, on which each vector stands out most in a fixed random rotation."""
+    size = units.shape[1]
+    turned = units @ np.linalg.qr(np.random.default_rng([1, size, table, rotation]).normal(size=(size, size)))[0]
+    axis = np.abs(turned).argmax(axis=1)
+    return 2 * axis + (turned[np.arange(len(axis)), axis] > 0)
+
+
+@lru_cache
+def table_plan(size: int, cosine: float, rows: int) -> tuple[int, int]:
+    """How many tables to file vectors of one length in, and how many rotations make up a key."""
+    rotations = 1
+    while rows / (2 * size) ** rotations > FILE:
+        rotations += 1
+    if size == 1 or cosine >= 1:
+        return 1, rotations
+    first, other = np.random.default_rng(5).normal(size=(2, PAIRS, size))
+    first = unit_rows(first)
+    aside = unit_rows(other - (other * first).sum(axis=1, keepdims=True) * first)
+    second = cosine * first + sqrt(1 - cosine ** 2) * aside
+    together = max(1, (most_outstanding(first, 0, 0) == most_outstanding(second, 0, 0)).sum()) / PAIRS
+    return ceil(log(1 - RECALL) / log1p(-together ** rotations)) if together < 1 else 1, rotations
+
+
+def file_keys(units: np.ndarray, tables: int, rotations: int) -> np.ndarray:
+    """For each vector and table, a number for the axes on which it stands out."""
+    keys = np.full((len(units), tables), units.shape[1], np.int64)
+    for table in range(tables):
+        for rotation in range(rotations):
+            keys[:, table] = keys[:, table] * (2 * units.shape[1] + 1) + most_outstanding(units, table, rotation)
+    return keys
+
+
+def links_between(units: np.ndarray, table: int, rotations: int, left: np.ndarray, right: np.ndarray,
                   cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """Places of linked pairs, one from ``left`` and a later one from ``right``, that no earlier table shares."""
     window, least = collision_rule(cosine)
@@ -78,11 +105,17 @@ def links_between(units: np.ndarray, keys: np.ndarray, table: int, left: np.ndar
     a, b = a[keep], b[keep]
     for at in range(0, len(a), BLOCK * 8):
         part = slice(at, at + BLOCK * 8)
-        keep[at:at + BLOCK * 8][:len(a[part])] = (
-            (np.einsum("ij,ij->i", units[a[part]], units[b[part]]) >= cosine)
-            & ~(keys[a[part], :table] == keys[b[part], :table]).any(axis=1))
+        keep[at:at + BLOCK * 8][:len(a[part])] = np.einsum("ij,ij->i", units[a[part]], units[b[part]]) >= cosine
     keep = keep[:len(a)]
-    return a[keep], b[keep]
+    a, b = a[keep], b[keep]
+    if len(a) and table:
+        some, places = np.unique(np.append(a, b), return_inverse=True)
+        keys = file_keys(units[some], table, rotations)
+        new = np.ones(len(a), bool)
+        for column in keys.T:
+            new &= column[places[:len(a)]] != column[places[len(a):]]
+        a, b = a[new], b[new]
+    return a, b
 
 
 def lowest_reachable(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -109,15 +142,16 @@ def near_duplicate_vectors(table: DataFrame, *, id_column: str = "vec_id", vecto
     shared_root(table.sparkSession)
     rows = table.select(F.col(id_column).alias("vec_id"), F.col(vector_column).alias("vector"))
     id_type, vector_type = (rows.schema[c].dataType for c in rows.columns)
+    size = rows.count()
     distinct = (rows.where(usable("vector")).groupBy("vector")
                 .agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies")).where("first_id is not null"))
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = batch.column(0).value_lengths().to_numpy()
-            for size in np.unique(sizes):
-                part = batch.filter(pa.array(sizes == size))
-                keys = file_keys(unit_rows(matrix(part.column(0))))
+            for length in np.unique(sizes):
+                part = batch.filter(pa.array(sizes == length))
+                keys = file_keys(unit_rows(matrix(part.column(0))), *table_plan(int(length), cosine, size))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(list(keys), pa.list_(pa.int64()))],
                                                  names=["vector", "first_id", "copies", "keys"])
 
@@ -133,19 +167,18 @@ def near_duplicate_vectors(table: DataFrame, *, id_column: str = "vec_id", vecto
              .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .groupBy("place", "key", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
-             .agg(F.collect_list(F.struct("first_id", "copies", own.alias("block"), "vector", "keys")).alias("members"))
+             .agg(F.collect_list(F.struct("first_id", "copies", own.alias("block"), "vector")).alias("members"))
              .where(F.size("members") > 1).select("place", "low", "high", "members"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(len(batch)):
                 place, low, high = (batch.column(i)[at].as_py() for i in range(3))
-                ids, copies, block, vector, keys = batch.column(3)[at].values.flatten()
+                ids, copies, block, vector = batch.column(3)[at].values.flatten()
                 units, block = unit_rows(matrix(vector)), block.to_numpy()
-                keys = keys.flatten().to_numpy().reshape(-1, TABLES)
                 order = np.argsort(block, kind="stable")
                 first, second = (np.flatnonzero(block[order] == x) for x in (low, high))
-                a, b = links_between(units[order], keys[order], place, first, second, cosine)
+                a, b = links_between(units[order], place, table_plan(units.shape[1], cosine, size)[1], first, second, cosine)
                 if len(a):
                     weight = copies.to_numpy()[order]
                     n = len(order)

@@ -72,3 +72,20 @@ def test_hilbert_steps_are_neighbours():
     numbers = neighbour_search.hilbert_numbers(grid, 3)
     assert sorted(numbers) == list(range(512))
     assert (np.abs(np.diff(grid[np.argsort(numbers)], axis=0)).sum(axis=1) == 1).all()
+
+
+def test_vectors_meet_a_falling_share_of_a_growing_table():
+    """Comparisons per vector stay bounded, and pairs at the threshold still share a table."""
+    rng = np.random.default_rng(9)
+    shares = []
+    for n in (2_000, 40_000, 400_000):
+        tables, rotations = vector_dedup.table_plan(64, 0.9, n)
+        sample = vector_dedup.unit_rows(rng.normal(size=(3_000, 64)))
+        keys = vector_dedup.file_keys(sample, tables, rotations)
+        same = [np.mean(keys[:1500, t] == keys[1500:, t]) for t in range(tables)]
+        shares.append(sum(same))
+        aside = rng.normal(size=sample.shape)
+        aside = vector_dedup.unit_rows(aside - (aside * sample).sum(axis=1, keepdims=True) * sample)
+        near = vector_dedup.file_keys(0.9 * sample + np.sqrt(1 - 0.81) * aside, tables, rotations)
+        assert (near == keys).any(axis=1).mean() > 0.998
+    assert shares[0] < 0.2 and shares[2] < 0.02
