@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 # Whole numbers: sign, digits, optional all-zero fraction.
 INT_PATTERN = r"^[+-]?[0-9]+(\.0+)?$"
+# Plain or grouped digits, a fraction and an exponent.
+SPELLED_INT_PATTERN = r"^[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 _INT_PART = r"^([+-]?[0-9]+)"
 
 
@@ -33,6 +35,13 @@ def typed_int(col: Column | str) -> Column:
                   F.regexp_extract(t, _INT_PART, 1).try_cast("int"))
 
 
+def typed_spelled_int(col: Column | str) -> Column:
+    """A wider int typing: groups of three digits and exponents count too, if the value is whole ("1,204", "1e2", "5.00")."""
+    t = F.trim(F.col(col) if isinstance(col, str) else col)
+    value = F.regexp_replace(t, ",", "").try_cast("decimal(38,18)")
+    return F.when(t.rlike(SPELLED_INT_PATTERN) & (value == F.floor(value)), value.try_cast("int"))
+
+
 def fails_int_typing(col: Column | str) -> Column:
     """True for non-empty text that the int rule rejects (a retyped value); blanks alone are rejected."""
     c = F.col(col) if isinstance(col, str) else col

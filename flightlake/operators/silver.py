@@ -8,6 +8,8 @@ so the choice is deterministic and a replay is a no-op.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,18 +19,18 @@ from flightlake.functions.typing import typed_int, typed_text
 VERSION_ORDER = ["eh_enqueued_time", "eh_partition_id", "eh_offset"]
 
 
-def typed_column(f: Field, contract: Contract, source: Column | None = None) -> Column:
-    src = source if source is not None else F.col(f.wire)
+def typed_column(f: Field, contract: Contract, int_rule: Callable[[Column], Column] = typed_int) -> Column:
+    src = F.col(f.wire)
     if f.dtype == "int":
-        return typed_int(src).alias(f.column)
+        return int_rule(src).alias(f.column)
     return typed_text(src, upper=f.column in contract.upper_case).alias(f.column)
 
 
 def apply_contract(valid: DataFrame, contract: Contract = DEFAULT_CONTRACT,
-                   extra_lineage: tuple[str, ...] = ()) -> DataFrame:
+                   extra_lineage: tuple[str, ...] = (), int_rule: Callable[[Column], Column] = typed_int) -> DataFrame:
     """Bronze rows to typed Silver columns plus lineage; extras are ignored."""
     return valid.select(
-        *[typed_column(f, contract) for f in contract.fields],
+        *[typed_column(f, contract, int_rule) for f in contract.fields],
         "eh_enqueued_time", "eh_offset", "eh_partition_id", "ingest_ts", *extra_lineage)
 
 
@@ -74,6 +76,16 @@ def merge_rows(existing: DataFrame, updates: DataFrame, contract: Contract = DEF
     return dedup_latest(existing.unionByName(incoming), contract.key_columns)
 
 
+def flights_retyped(valid: DataFrame, int_rule: Callable[[Column], Column], contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
+    """Keys of all flights that a new int rule touches: where its deliveries belonged, and where they belong now."""
+    texts = F.array(*[F.col(f.wire) for f in contract.int_fields])
+    changed = valid.where(F.exists(texts, lambda text: ~typed_int(text).eqNullSafe(int_rule(text))))
+    keys = [f for f in contract.fields if f.key_position]
+    both = F.array(*[F.struct(*[typed_column(f, contract, rule) for f in keys]) for rule in (typed_int, int_rule)])
+    flights = changed.select(F.explode(both).alias("flight")).select("flight.*")
+    return accepted(flights, contract).select(*contract.key_columns).distinct()
+
+
 def silver_columns(contract: Contract = DEFAULT_CONTRACT) -> list[str]:
     return contract.columns + ["eh_enqueued_time", "eh_offset", "eh_partition_id",
                                "ingest_ts", "refreshed_at"]

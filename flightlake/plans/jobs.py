@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightlake.functions.typing import typed_spelled_int
 from flightlake.operators import analytics as A
 from flightlake.contract import Field
 from flightlake.operators import aircraft, bronze, cadence, connections, drift, gold, health, layout, models, network, replay, silver
@@ -431,3 +432,48 @@ def run_load_csv_to_gold(spark, root, max_bytes: int = 1_000_000, lake: str | No
     run_publish_csv_events(spark, root, max_bytes, paths.table("event_log"))
     refresh.refresh_layers(spark, paths.table("event_log"), read_table(spark, root, "silver_flights"), paths, contract, max_share=1.0)
     return spark.read.parquet(paths.table("fact_flights"))
+
+
+def _of_flights(rows, keys, contract):
+    """Only the rows of the flights in ``keys``."""
+    wanted = keys.select(F.struct(*contract.key_columns).alias("wanted_key"))
+    return rows.join(wanted, F.struct(*contract.key_columns) == F.col("wanted_key"), "left_semi")
+
+
+def run_withdraw_deliveries(spark, root, start="2024-02-10 00:00:00", end="2024-02-11 00:00:00", lake: str | None = None):
+    """Take the deliveries enqueued in [start, end) out of Silver and Gold again; the flights' last other versions return.
+
+    One row per flight whose Silver row was withdrawn.  The deliveries stay in the log and can be merged again.
+    """
+    run_merge_silver(spark, root, lake := lake or run_folder(spark, "withdraw_deliveries"))
+    inp, paths = _inputs(spark, root), LayerPaths(lake)
+    faulty = (F.col("enqueued_time") >= F.lit(start).cast("timestamp")) & (F.col("enqueued_time") < F.lit(end).cast("timestamp"))
+    withdrawn = accepted_deliveries(FlightInputs(inp.log.where(faulty), inp.silver, inp.contract)).checkpoint()
+    stored = silver_table.read_silver(spark, paths.table("silver"), inp.contract).where(silver_table.partitions_of(withdrawn))
+    delivery = ["eh_enqueued_time", "eh_partition_id", "eh_offset"]
+    flights = stored.join(withdrawn.select(*delivery), delivery, "left_semi").select(*inp.contract.key_columns).checkpoint()
+    rest = FlightInputs(inp.log.where(~faulty), _of_flights(inp.silver, flights, inp.contract), inp.contract)
+    restored = silver.merge_rows(rest.silver, _of_flights(accepted_deliveries(rest), flights, inp.contract), inp.contract)
+    changed = silver_table.replace_flights(spark, paths.table("silver"), flights, restored, inp.contract)
+    refresh.refresh_gold(spark, silver_table.read_silver(spark, paths.table("silver"), inp.contract), paths, inp.contract)
+    return changed.select(*inp.contract.key_columns, F.when(F.col("after").isNull(), "removed").otherwise("restored").alias("action"),
+                          F.col("before.eh_enqueued_time").alias("withdrawn_enqueued_time"),
+                          F.col("after.eh_enqueued_time").alias("restored_enqueued_time"))
+
+
+def run_correct_silver_typing(spark, root, int_rule=typed_spelled_int, lake: str | None = None):
+    """Bring a Silver table that already holds the deliveries in line with a new typing rule for int fields.
+
+    Only flights with a value that the rule reads differently are worked out again, from the deliveries and the
+    Silver rows of before; a flight whose key changes moves.  Returns all of Silver.
+    """
+    run_merge_silver(spark, root, lake := lake or run_folder(spark, "correct_silver_typing"))
+    inp, paths = _inputs(spark, root), LayerPaths(lake)
+    valid = bronze.valid_rows(raw_events(inp), inp.contract)
+    flights = silver.flights_retyped(valid, int_rule, inp.contract).checkpoint()
+    typed = silver.accepted(silver.apply_contract(valid, inp.contract, int_rule=int_rule), inp.contract)
+    rows = silver.merge_rows(_of_flights(inp.silver, flights, inp.contract), _of_flights(typed, flights, inp.contract), inp.contract)
+    silver_table.replace_flights(spark, paths.table("silver"), flights, rows, inp.contract)
+    corrected = silver_table.read_silver(spark, paths.table("silver"), inp.contract)
+    refresh.refresh_gold(spark, corrected, paths, inp.contract)
+    return corrected

@@ -59,8 +59,15 @@ def _commits(path: str) -> str:
 
 
 def apply_commit(spark: SparkSession, path: str, commit: str, contract: Contract = DEFAULT_CONTRACT) -> None:
-    """Copies a whole commit folder over the partitions it holds, then marks it as applied."""
-    write_silver(spark.read.schema(silver_schema(contract)).parquet(commit), path, contract)
+    """Copies a whole commit folder over the partitions it holds, empties those it names without rows, and marks it as applied."""
+    rows = spark.read.schema(silver_schema(contract)).parquet(f"{commit}/rows")
+    write_silver(rows, path, contract)
+    if exists(spark, f"{commit}/emptied"):
+        # as many rows as there are days, at most
+        for month, day in spark.read.schema("month int, day_of_month int").parquet(f"{commit}/emptied").collect():
+            folder = "/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in zip(PARTITIONS, (month, day)))
+            if exists(spark, f"{path}/{folder}"):
+                rows.drop(*PARTITIONS).limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
     fs, marker = _located(spark, f"{commit}/_APPLIED")
     fs.create(marker).close()
 
@@ -70,10 +77,22 @@ def finish_commits(spark: SparkSession, path: str, contract: Contract = DEFAULT_
     fs, folder = _located(spark, _commits(path))
     for status in fs.listStatus(folder) if fs.exists(folder) else []:
         commit = status.getPath().toString()
-        if exists(spark, f"{commit}/_SUCCESS") and not exists(spark, f"{commit}/_APPLIED"):
+        if exists(spark, f"{commit}/rows/_SUCCESS") and not exists(spark, f"{commit}/_APPLIED"):
             apply_commit(spark, path, commit, contract)
 
 
+def rewrite_partitions(spark: SparkSession, path: str, rows: DataFrame, emptied: DataFrame | None = None,
+                       contract: Contract = DEFAULT_CONTRACT) -> None:
+    """Replaces the partitions of ``rows`` by them, and those listed in ``emptied`` by nothing, as one commit."""
+    commit = f"{_commits(path)}/{uuid.uuid4().hex}"
+    if emptied is not None:
+        emptied.write.parquet(f"{commit}/emptied")
+    rows.write.parquet(f"{commit}/rows")
+    apply_commit(spark, path, commit, contract)
+    fs, folder = _located(spark, commit)
+    fs.delete(folder, True)
+
+
 def partitions_of(rows: DataFrame) -> Column:
     """A condition on month and day that holds for the partitions of ``rows``, for Spark to prune by.
 
@@ -119,11 +138,35 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, contract: Contrac
     if newer.isEmpty():
         return
     kept = current.where(partitions_of(newer)).join(newer.select(key.alias("new_key")), key == F.col("new_key"), "left_anti")
-    commit = f"{_commits(path)}/{uuid.uuid4().hex}"
-    kept.unionByName(newer).write.parquet(commit)
-    apply_commit(spark, path, commit, contract)
-    fs, folder = _located(spark, commit)
-    fs.delete(folder, True)
+    rewrite_partitions(spark, path, kept.unionByName(newer), contract=contract)
+
+
+def replace_flights(spark: SparkSession, path: str, keys: DataFrame, rows: DataFrame, contract: Contract = DEFAULT_CONTRACT,
+                    refreshed_at: Column | None = None) -> DataFrame:
+    """Makes ``rows`` all that the table holds of the flights in ``keys``; the other flights stay.
+
+    ``rows`` has at most one row per flight.  Flights that are as they should be are not written.  Returns the
+    changed flights: their key, the version stored ``before`` and the version ``after``, NULL where there is none.
+    """
+    finish_commits(spark, path, contract)
+    ts = refreshed_at if refreshed_at is not None else F.current_timestamp()
+    key, version, values = (F.struct(*c) for c in (contract.key_columns, VERSION_ORDER, [*contract.columns, *VERSION_ORDER]))
+    keys = keys.select(*contract.key_columns).distinct().checkpoint()
+    current = read_silver(spark, path, contract)
+    stored = current.where(partitions_of(keys)).select(key.alias("stored_key"), version.alias("before"), values.alias("stored"))
+    wanted = rows.withColumn("refreshed_at", ts).select(key.alias("wanted_key"), version.alias("after"), values.alias("wanted"),
+                                                        F.struct(*silver_columns(contract)).alias("row"))
+    changed = (keys.select(key.alias("key")).join(stored, F.col("key") == F.col("stored_key"), "left")
+               .join(wanted, F.col("key") == F.col("wanted_key"), "left")
+               .where(~F.col("stored").eqNullSafe(F.col("wanted"))).select("key", "before", "after", "row").checkpoint())
+    if not changed.isEmpty():
+        days = changed.select("key.*")
+        kept = current.where(partitions_of(days)).join(changed.select("key"), key == F.col("key"), "left_anti")
+        new = kept.unionByName(changed.where("row is not null").select("row.*"))
+        left = new.select(F.struct(*PARTITIONS).alias("day")).distinct()
+        emptied = days.select(F.struct(*PARTITIONS).alias("touched")).distinct().join(left, F.col("touched") == F.col("day"), "left_anti")
+        rewrite_partitions(spark, path, new, emptied.select("touched.*"), contract)
+    return changed.select("key.*", "before", "after")
 
 
 def stored_files(spark: SparkSession, path: str) -> DataFrame:

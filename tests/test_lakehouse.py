@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from flightlake.plans import jobs, refresh
 from flightlake.plans.flights import FlightInputs, accepted_deliveries, merged_silver, raw_events
 from flightlake.plans.refresh import LayerPaths
-from flightlake.operators import bronze
+from flightlake.functions.typing import typed_spelled_int
+from flightlake.operators import bronze, silver
 from flightlake.sources import silver_table
 from flightlake.sources.tables import read_table
 from tests.oracle import rows
@@ -140,3 +141,32 @@ def test_gold_is_rebuilt_from_a_stored_silver(spark, root, tmp_path):
     fact = jobs.run_refresh_gold(spark, root, lake=lake)
     assert fact.count() == stored.count()
     assert spark.read.parquet(f"{lake}/tables/dim_airport").count() > 0
+
+
+def test_withdrawn_deliveries_give_way_to_other_versions(spark, root, tmp_path):
+    inp, lake = FlightInputs.load(spark, root), str(tmp_path / "lake")
+    start, end = "2024-02-05 00:00:00", "2024-02-20 00:00:00"
+    before = stable(merged_silver(inp))
+    report = jobs.run_withdraw_deliveries(spark, root, start, end, lake=lake)
+    rest = FlightInputs(inp.log.where(f"enqueued_time < timestamp'{start}' or enqueued_time >= timestamp'{end}'"), inp.silver, inp.contract)
+    want = stable(merged_silver(rest))
+    path = f"{lake}/tables/silver"
+    assert stable(silver_table.read_silver(spark, path, inp.contract)) == want
+    removed = report.where("action = 'removed'").count()
+    assert removed == len(before) - len(want) > 0 and report.where("(restored_enqueued_time is null) <> (action = 'removed')").count() == 0
+    assert spark.read.parquet(f"{lake}/tables/fact_flights").count() == len(want)
+    assert stable(jobs.run_merge_silver(spark, root, lake=lake)) == before
+
+
+def test_new_typing_rule_moves_and_mends_flights(spark, root, tmp_path):
+    inp, lake = FlightInputs.load(spark, root), str(tmp_path / "lake")
+    typed = silver.apply_contract(bronze.valid_rows(raw_events(inp), inp.contract), inp.contract, int_rule=typed_spelled_int)
+    want = stable(silver.merge_rows(inp.silver, silver.accepted(typed, inp.contract), inp.contract).select(*silver_table.silver_columns(inp.contract)))
+    assert stable(jobs.run_correct_silver_typing(spark, root, lake=lake)) == want != stable(merged_silver(inp))
+
+
+def test_spelled_numbers(spark):
+    cases = {"1,204": 1204, "1e2": 100, "5.00": 5, "0800": 800, "-7": -7, "100e-2": 1, " 12 ": 12, "5.7": None, "n/a": None, "NaN": None,
+             "1,20": None, "12,345,678": 12345678, "3e9": None, "1e99": None, "": None, "-": None, "+1.50e1": 15, None: None}
+    df = spark.createDataFrame([(k,) for k in cases], "t string")
+    assert {r.t: r.v for r in df.select("t", typed_spelled_int("t").alias("v")).collect()} == cases
