@@ -1,13 +1,14 @@
 """Edge cases of the operators on small rows built here (all made up for the tests)."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
 from flightlake.contract import DEFAULT_CONTRACT
 from flightlake.functions import round_ratio, typed_int
 from flightlake.operators import analytics as A
-from flightlake.operators import bronze, models, replay, silver
+from flightlake.operators import bronze, connections, gold, health, layout, models, replay, silver
 
 FACT_SCHEMA = ("month int, day_of_month int, day_of_week int, carrier_code string, tail_num string, "
                "flight_num int, origin_code string, dest_code string, crs_dep_time int, "
@@ -157,3 +158,67 @@ def test_json_bodies_keep_number_spelling_and_reject_text_after_the_object(spark
     df = spark.createDataFrame([(b,) for b in cases], "body string")
     got = {r.body: r.m for r in df.select("body", bronze.body_map(F.col("body")).alias("m")).collect()}
     assert got == cases
+
+
+def test_airports_take_id_and_city_from_their_latest_flights(spark):
+    t = lambda h: dt.datetime(2024, 1, 1, h, tzinfo=dt.timezone.utc)
+    rows = [("JFK", 1, "New York", "LAX", 2, "Los Angeles", t(1)), ("LAX", 2, None, "JFK", None, "New York City", t(3)),
+            ("LAX", 9, "L.A.", "ORD", None, None, t(2)), ("JFK", 7, None, "LAX", None, None, t(2))]
+    flights = spark.createDataFrame(rows, "origin_code string, origin_airport_id int, origin_city string, dest_code string, "
+                                          "dest_airport_id int, dest_city string, eh_enqueued_time timestamp")
+    got = {r.airport_code: (r.airport_id, r.city) for r in gold.dim_airport(flights).collect()}
+    assert got == {"JFK": (7, "New York City"), "LAX": (2, "L.A."), "ORD": (None, None)}
+
+
+def test_preview_returns_rows_of_the_table(spark):
+    table = spark.range(100)
+    assert layout.preview_table(table).count() == 5 and layout.preview_table(table.limit(3)).count() == 3
+    assert layout.preview_table(table, 7).join(table, "id").count() == 7
+
+
+def test_delay_quantiles_and_aircraft_counts(spark):
+    delays = [(i * 37) % 500 for i in range(500)]
+    rows = [dict(dep_delay_minutes=d, tail_num=f"N{d % 40}") for d in delays]
+    rows += [dict(cancelled=1, dep_delay_minutes=None, tail_num=None), dict(dep_delay_minutes=None), dict(cancelled=None, dep_delay_minutes=9999)]
+    flights = fact(spark, rows)
+    quantiles = A.approx_delay_quantiles(flights).first()
+    assert quantiles.flights == 500
+    for q, value in ((0.5, quantiles.p50), (0.9, quantiles.p90), (0.99, quantiles.p99)):
+        assert sum(d <= value for d in delays) / 500 >= q - 0.01 and sum(d < value for d in delays) / 500 <= q + 0.01
+    tails = A.approx_distinct_tails(flights).first()
+    assert (tails.departures, tails.distinct_tails) == (503, 40)
+
+
+def test_connections_match_all_pairs(spark):
+    rng = random.Random(5)
+    time = lambda: rng.randrange(0, 24) * 100 + rng.randrange(0, 60)
+    rows = [(1, rng.choice([1, 2, None]), *rng.sample("ABCD", 2), time(), time(), rng.choice([None, 0, 30, 200]), rng.choice([None, 0, 90]),
+             rng.choice([0, 0, 0, 1])) for _ in range(400)]
+    columns = "month int, day_of_month int, origin_code string, dest_code string, crs_dep_time int, crs_arr_time int, arr_delay_minutes int, dep_delay_minutes int, cancelled int"
+    clock = lambda t: t // 100 * 60 + t % 100
+    want = {}
+    for _, day, a, b, out, due, late, _, gone in rows:
+        for _, day2, c, d, leaves, _, _, held, gone2 in rows:
+            if (day is not None and day == day2 and b == c and d != a and due > out and 45 <= clock(leaves) - clock(due) <= 180
+                    and late is not None and held is not None and gone == gone2 == 0):
+                all_, missed = want.get(b, (0, 0))
+                want[b] = all_ + 1, missed + (clock(due) + late > clock(leaves) + held)
+    got = connections.missed_connections(spark.createDataFrame(rows, columns)).collect()
+    assert {r.airport_code: (r.connections, r.missed) for r in got} == want and len(want) == 4
+
+
+def test_every_health_check_can_fail(spark):
+    """Reports made up so that each check fails in turn, and one without any data."""
+    t = lambda h: dt.datetime(2024, 3, 31, h, tzinfo=dt.timezone.utc)
+    runs = lambda state: spark.createDataFrame([(1, 5, "gold_refresh", 1, "FAILED"), (2, 6, "bronze_ingest", 1, "FAILED"), (3, 6, "bronze_ingest", 2, state)],
+                                               "task_run_id long, run_id long, task_key string, attempt int, state string")
+    counts = lambda ok: spark.createDataFrame([("raw", 1, True), ("fact", 1, ok)], "layer string, rows long, ok boolean")
+    fresh = lambda age: spark.createDataFrame([(1, 0, True), (None, age, age < 100)], "partition_id int, age_minutes long, ok boolean")
+    growth = lambda rate: spark.createDataFrame([(t(0).date(), rate, rate > 1)], "day date, rate_pct double, flagged boolean")
+    order = lambda hour: spark.createDataFrame([(6, t(5), t(hour)), (5, t(5), t(1))], "run_id long, silver_ended_at timestamp, gold_started_at timestamp")
+    good = [runs("SUCCESS"), counts(True), fresh(50), growth(0.5), order(6)]
+    bad = [runs("RUNNING"), counts(False), fresh(500), growth(2.5), order(4)]
+    check = lambda parts: [(r.check_no, r.value, r.ok) for r in health.daily_health_check(*parts).orderBy("check_no").collect()]
+    assert check(good) == [(1, 0.0, True), (2, 0.0, True), (3, 50.0, True), (4, 0.5, True), (5, 3600.0, True)]
+    assert check(bad) == [(1, 1.0, False), (2, 1.0, False), (3, 500.0, False), (4, 2.5, False), (5, -3600.0, False)]
+    assert check([part.limit(0) for part in good]) == [(1, 0.0, True), (2, 0.0, True), (3, None, False), (4, None, True), (5, None, False)]

@@ -78,3 +78,17 @@ def test_oversize_records_are_counted_by_file(spark, root):
     assert _written(spark, "publish_csv_events", "skipped_counts").count() == 0
     assert jobs.run_publish_csv_events(spark, root, max_bytes=1).count() == 0
     assert _written(spark, "publish_csv_events", "skipped_counts").agg(F.sum("skipped")).first()[0] == every
+
+
+def test_renamed_field_is_repaired_into_silver(spark, root):
+    """Deliveries that carry ORIGIN under its new name end up as if it had never been renamed."""
+    inp = FlightInputs.load(spark, root)
+    renamed = F.col("event_body").contains('"ORIGIN_CODE"') & ~F.col("event_body").contains('"ORIGIN"')
+    body = F.when(renamed, F.replace("event_body", F.lit('"ORIGIN_CODE"'), F.lit('"ORIGIN"'))).otherwise(F.col("event_body"))
+    want = merged_silver(FlightInputs(inp.log.withColumn("event_body", body), inp.silver, inp.contract))
+    stable = [c for c in want.columns if c not in ("ingest_ts", "refreshed_at")]
+    repaired = jobs.run_repair_renamed_field(spark, root)
+    assert rows(repaired.select(stable).collect()) == rows(want.select(stable).collect())
+    recovered = _written(spark, "repair_renamed_field", "tables/recovered")
+    assert 0 < recovered.count() <= inp.log.where(renamed).count()
+    assert _written(spark, "repair_renamed_field", "tables/fact_flights").count() == repaired.count()
