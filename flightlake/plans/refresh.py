@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.contract import Contract, DEFAULT_CONTRACT
-from flightlake.operators import bronze, drift, gold, silver
+from flightlake.operators import bronze, drift, gold
 from flightlake.session import ensure_utc, shared_root
 from flightlake.sources import silver_table
 from flightlake.streaming import event_log, layers
