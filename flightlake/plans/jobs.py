@@ -422,6 +422,12 @@ def run_incremental_refresh(spark, root, lake: str | None = None):
     return refresh.refresh_by_month(spark, inp.log, inp.silver, _lake(spark, "incremental_refresh", lake), inp.contract)
 
 
+def run_maintain_daily_mart(spark, root, lake: str | None = None):
+    """Merge the log into Silver and keep the daily figures per departure airport current by what that changes."""
+    inp, paths = _seeded(spark, root, "maintain_daily_mart", lake)
+    return refresh.maintain_daily_mart(spark, accepted_deliveries(inp), paths, inp.contract)
+
+
 def run_load_csv_to_gold(spark, root, max_bytes: int = 1_000_000, lake: str | None = None):
     """Take on-time CSV files all the way: into the lakehouse's event log, through Bronze and Silver into Gold.
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.contract import Contract, DEFAULT_CONTRACT
-from flightlake.operators import bronze, drift, gold
+from flightlake.operators import bronze, daily_mart, drift, gold
 from flightlake.session import ensure_utc, shared_root
 from flightlake.sources import silver_table
 from flightlake.streaming import event_log, layers
@@ -162,3 +162,44 @@ def refresh_by_month(spark: SparkSession, deliveries: DataFrame, prior_silver: D
         growth += [(run_month, layer, before[layer], rows) for layer, rows in after.items()]
         before = after
     return spark.createDataFrame(growth, "run_month date, layer string, rows_before bigint, rows_after bigint")
+
+
+def _last_run(spark: SparkSession, mart: str) -> int | None:
+    fs, written = silver_table.located(spark, f"{mart}/run=*/_SUCCESS")
+    return max((int(found.getPath().getParent().getName().removeprefix("run=")) for found in fs.globStatus(written)), default=None)
+
+
+def maintain_daily_mart(spark: SparkSession, deliveries: DataFrame, paths: LayerPaths,
+                        contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
+    """Merges accepted deliveries into Silver and applies what that changes to the stored daily mart.
+
+    Each run first writes down the changes of all its daily batches, then brings Silver and then the mart up to
+    them.  Both steps can be repeated: Silver ignores versions that it has, and the mart of a run is made from
+    that of the run before.  So a run that stopped halfway is finished by the next one, and no batch counts twice.
+    Only the first run reads all of Silver.  Between runs nothing else may change Silver.
+    """
+    shared_root(spark)
+    silver, mart = paths.table("silver"), paths.table("daily_mart")
+    silver_table.finish_commits(spark, silver, contract)
+
+    def changes_of(run: int) -> str:
+        return f"{paths.table('daily_mart_changes')}/run={run}"
+
+    def take_in(run: int) -> None:
+        changes = spark.read.parquet(changes_of(run))
+        silver_table.upsert(spark, silver, changes.select("after.*"), contract)
+        before = spark.read.parquet(f"{mart}/run={run - 1}")
+        daily_mart.apply_changes(before, changes).write.mode("overwrite").parquet(f"{mart}/run={run}")
+
+    run = _last_run(spark, mart)
+    if run is None:
+        run = 0
+        daily_mart.daily_figures(silver_table.read_silver(spark, silver, contract)).write.mode("overwrite").parquet(f"{mart}/run=0")
+    if silver_table.exists(spark, f"{changes_of(run + 1)}/_SUCCESS"):
+        run += 1
+        take_in(run)
+    deliveries = deliveries.checkpoint()
+    stored = silver_table.read_silver(spark, silver, contract).where(silver_table.partitions_of(deliveries))
+    daily_mart.changes_by_batch(deliveries, stored, contract).write.mode("overwrite").parquet(changes_of(run + 1))
+    take_in(run + 1)
+    return spark.read.parquet(f"{mart}/run={run + 1}")

@@ -30,14 +30,14 @@ def silver_schema(contract: Contract = DEFAULT_CONTRACT) -> str:
     return ", ".join(cols)
 
 
-def _located(spark: SparkSession, path: str) -> tuple:
+def located(spark: SparkSession, path: str) -> tuple:
     """The file system that holds ``path``, and the path as it takes it."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _located(spark, path)
+    fs, p = located(spark, path)
     return fs.exists(p)
 
 
@@ -68,13 +68,13 @@ def apply_commit(spark: SparkSession, path: str, commit: str, contract: Contract
             folder = "/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in zip(PARTITIONS, (month, day)))
             if exists(spark, f"{path}/{folder}"):
                 rows.drop(*PARTITIONS).limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
-    fs, marker = _located(spark, f"{commit}/_APPLIED")
+    fs, marker = located(spark, f"{commit}/_APPLIED")
     fs.create(marker).close()
 
 
 def finish_commits(spark: SparkSession, path: str, contract: Contract = DEFAULT_CONTRACT) -> None:
     """Applies the commit that an interrupted run wrote but did not copy to the end, if there is one."""
-    fs, folder = _located(spark, _commits(path))
+    fs, folder = located(spark, _commits(path))
     for status in fs.listStatus(folder) if fs.exists(folder) else []:
         commit = status.getPath().toString()
         if exists(spark, f"{commit}/rows/_SUCCESS") and not exists(spark, f"{commit}/_APPLIED"):
@@ -89,7 +89,7 @@ def rewrite_partitions(spark: SparkSession, path: str, rows: DataFrame, emptied:
         emptied.write.parquet(f"{commit}/emptied")
     rows.write.parquet(f"{commit}/rows")
     apply_commit(spark, path, commit, contract)
-    fs, folder = _located(spark, commit)
+    fs, folder = located(spark, commit)
     fs.delete(folder, True)
 
 

@@ -10,7 +10,7 @@ from flightlake.plans import jobs, refresh
 from flightlake.plans.flights import FlightInputs, accepted_deliveries, merged_silver, raw_events
 from flightlake.plans.refresh import LayerPaths
 from flightlake.functions.typing import typed_spelled_int
-from flightlake.operators import bronze, silver
+from flightlake.operators import bronze, daily_mart, silver
 from flightlake.sources import silver_table
 from flightlake.sources.tables import read_table
 from tests.oracle import rows
@@ -170,3 +170,32 @@ def test_spelled_numbers(spark):
              "1,20": None, "12,345,678": 12345678, "3e9": None, "1e99": None, "": None, "-": None, "+1.50e1": 15, None: None}
     df = spark.createDataFrame([(k,) for k in cases], "t string")
     assert {r.t: r.v for r in df.select("t", typed_spelled_int("t").alias("v")).collect()} == cases
+
+
+def test_daily_mart_follows_silver_however_deliveries_are_cut(spark, root, tmp_path, monkeypatch):
+    inp = FlightInputs.load(spark, root)
+    paths = LayerPaths(str(tmp_path / "lake"))
+    refresh.seed_silver(spark, inp.silver, paths, inp.contract)
+    deliveries = accepted_deliveries(inp).checkpoint()
+    late = F.pmod(F.xxhash64("eh_partition_id", "eh_offset"), F.lit(3)) == 0
+    refresh.maintain_daily_mart(spark, deliveries.where(~late), paths, inp.contract)
+
+    with monkeypatch.context() as stopped:
+        def stop(*_):
+            raise RuntimeError("stopped")
+        stopped.setattr(refresh.daily_mart, "apply_changes", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            refresh.maintain_daily_mart(spark, deliveries.where(late), paths, inp.contract)
+
+    want = stable(daily_mart.daily_figures(merged_silver(inp)))
+    for again in (deliveries.limit(0), deliveries):
+        assert stable(refresh.maintain_daily_mart(spark, again, paths, inp.contract)) == want
+    assert stable(silver_table.read_silver(spark, paths.table("silver"), inp.contract)) == stable(merged_silver(inp))
+
+
+def test_each_batch_replaces_the_version_before_it(spark, root):
+    inp = FlightInputs.load(spark, root)
+    changes = daily_mart.changes_by_batch(accepted_deliveries(inp), inp.silver, inp.contract).groupBy("batch").agg(
+        F.count_if(F.col("before").isNull()).alias("inserted"), F.count_if(F.col("before").isNotNull()).alias("updated"))
+    merges = jobs.run_merge_batch_metrics(spark, root).where("inserted + updated > 0").select("day", "inserted", "updated")
+    assert stable(changes) == stable(merges)

@@ -1,6 +1,7 @@
 """Edge cases of the operators on small rows built here (all made up for the tests)."""
 
 import datetime as dt
+import itertools
 import random
 
 from pyspark.sql import functions as F
@@ -114,6 +115,22 @@ def test_late_aircraft_chains_and_rotation_breaks(spark):
     assert breaks == [(2, 3)]
 
 
+def test_rotations_of_a_busy_placeholder_tail_number(spark):
+    from flightlake.operators import aircraft
+    pick = random.Random(4)
+    flights = [dict(crs_dep_time=pick.choice([5, 610, 615, 640, 1200, 1459, 2359]), flight_num=n, origin_code=pick.choice("AB"),
+                    dest_code=pick.choice("AB"), late_aircraft_delay_minutes=pick.choice([None, 0, 3, 4, 5, 6])) for n in range(300)]
+    f = fact(spark, flights)
+    flights.sort(key=lambda r: (r["crs_dep_time"], r["flight_num"]))
+    runs = [list(run) for late, run in itertools.groupby(flights, lambda r: bool(r["late_aircraft_delay_minutes"])) if late]
+    want = [(r[0]["flight_num"], len(r), sum(x["late_aircraft_delay_minutes"] for x in r)) for r in runs if len(r) > 1]
+    got = aircraft.late_aircraft_chains(f).select("first_flight_num", "chain_length", "total_late_aircraft_minutes").collect()
+    assert sorted(map(tuple, got)) == sorted(want)
+    want = [(a["flight_num"], b["flight_num"]) for a, b in itertools.pairwise(flights) if a["dest_code"] != b["origin_code"]]
+    got = aircraft.rotation_breaks(f).select("prev_flight_num", "next_flight_num").collect()
+    assert sorted(map(tuple, got)) == sorted(want)
+
+
 def test_correction_history_matches_brute_force(spark):
     keys = DEFAULT_CONTRACT.key_columns
     t = dt.datetime(2024, 1, 1)
