@@ -37,6 +37,27 @@ def test_each_delivery_is_parsed_once(spark, root):
     assert plan_of(jobs.run_top_carriers_by_delay(spark, root)).count("from_json") == 1
 
 
+def test_fields_of_a_delivery_are_looked_up_in_one_expression(spark, root):
+    inp = FlightInputs.load(spark, root)
+    assert plan_of(raw_events(inp).select(*inp.contract.wire_fields)).count("element_at(") == 1
+
+
+def test_months_of_an_ordered_log_are_spread_over_tasks(spark, tmp_path, monkeypatch):
+    # deliveries made up for this test, all in one file
+    log = spark.range(2000).selectExpr("0 partition_id", "id event_offset", "timestamp'2024-01-31 23:59:59' + make_interval(0, 0, 0, 0, 0, 0, id % 2) enqueued_time",
+                                       "'' event_key", "'{}' event_body").coalesce(1)
+    monkeypatch.setattr(refresh, "refresh_layers", lambda spark, *_: spark.createDataFrame([("silver", 0)], "layer string, rows int"))
+    monkeypatch.setattr(refresh, "seed_silver", lambda *_: None)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        refresh.refresh_by_month(spark, log, log, LayerPaths(str(tmp_path)))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for month in ("2024-01", "2024-02"):
+        path = f"{tmp_path}/tables/event_log/month={month}"
+        assert len(glob.glob(f"{path}/*.parquet")) > 1 and spark.read.parquet(path).count() == 1000
+
+
 def test_upsert_reads_only_the_days_it_touches(spark, root, tmp_path):
     inp = FlightInputs.load(spark, root)
     path = str(tmp_path / "silver")
