@@ -186,6 +186,14 @@ def test_new_typing_rule_moves_and_mends_flights(spark, root, tmp_path):
     assert stable(jobs.run_correct_silver_typing(spark, root, lake=lake)) == want != stable(merged_silver(inp))
 
 
+@pytest.mark.parametrize("job", [jobs.run_correct_silver_typing])
+def test_changes_to_a_merged_silver_parse_the_log_once(spark, root, monkeypatch, job):
+    parse, calls = bronze.parse_events, []
+    monkeypatch.setattr(bronze, "parse_events", lambda *args: calls.append(args) or parse(*args))
+    job(spark, root)
+    assert len(calls) == 1
+
+
 def test_spelled_numbers(spark):
     cases = {"1,204": 1204, "1e2": 100, "5.00": 5, "0800": 800, "-7": -7, "100e-2": 1, " 12 ": 12, "5.7": None, "n/a": None, "NaN": None,
              "1,20": None, "12,345,678": 12345678, "3e9": None, "1e99": None, "": None, "-": None, "+1.50e1": 15, None: None}
