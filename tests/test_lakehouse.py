@@ -186,7 +186,7 @@ def test_new_typing_rule_moves_and_mends_flights(spark, root, tmp_path):
     assert stable(jobs.run_correct_silver_typing(spark, root, lake=lake)) == want != stable(merged_silver(inp))
 
 
-@pytest.mark.parametrize("job", [jobs.run_correct_silver_typing])
+@pytest.mark.parametrize("job", [jobs.run_correct_silver_typing, jobs.run_withdraw_deliveries])
 def test_changes_to_a_merged_silver_parse_the_log_once(spark, root, monkeypatch, job):
     parse, calls = bronze.parse_events, []
     monkeypatch.setattr(bronze, "parse_events", lambda *args: calls.append(args) or parse(*args))
